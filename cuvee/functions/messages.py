@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.numbers import measurement_number
@@ -31,67 +31,53 @@ def bytes_to_text(c: Column | str) -> Column:
     return F.decode(_col(c), "UTF-8")
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
-
-
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _absent(v: Column) -> Column:
-    return v.isNull() | F.is_variant_null(v)
-
-
-def _json_number(v: Column) -> Column:
+def _json_number(kind: Column, v: Column) -> Column:
     """A JSON value as a measurement number: a bare number, or a string holding a decimal."""
-    kind = _kind(v)
     return (F.when(kind == "STRING", measurement_number(F.try_variant_get(v, "$", "string")))
             .when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double")))
 
 
-def decode_reading(value: Column | str = "value", measurements: list[str] | None = None) -> Column:
-    """Decode a reading's value bytes into a struct.
+def decode_readings(df: DataFrame, value: str = "value", measurements: list[str] | None = None) -> DataFrame:
+    """Decode each record's value bytes into reading columns.
 
-    Fields: ``accepted``, ``reason`` (null when accepted), one double per measurement, ``is_red`` and
-    ``processingTime``. Numbers and ``is_red`` are null unless the message is accepted.
-    A message is accepted when its value is one JSON object whose measurement fields (case-sensitive)
-    each hold a number, as a string or a bare number, and whose ``is_red`` is a bare JSON number.
+    Adds ``accepted``, ``reason`` (null when accepted), one double per measurement, ``is_red`` and
+    ``processingTime``; numbers and ``is_red`` are null unless the message is accepted. A message is
+    accepted when its value is one JSON object whose measurement fields (case-sensitive) each hold a
+    number, as a string or a bare number, and whose ``is_red`` is a bare JSON number.
+
+    Each stage is its own projection so that the parsed document and every field are computed once
+    per row; works the same on batch and streaming frames.
     """
     measurements = measurements or MEASUREMENTS
-    raw = _col(value)
-    text = bytes_to_text(raw)
-    doc = F.try_parse_json(text)
-    is_object = doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
-
-    fields = {m: _field(doc, m) for m in measurements}
-    numbers = {m: _json_number(v) for m, v in fields.items()}
-    any_missing = F.lit(False)
-    any_bad = F.lit(False)
-    for m, v in fields.items():
-        any_missing = any_missing | _absent(v)
-        any_bad = any_bad | numbers[m].isNull()
-
-    red = _field(doc, "is_red")
-    red_ok = ~_absent(red) & _kind(red).rlike(_NUMERIC_TYPE)
-
+    fields = measurements + ["is_red", "processingTime"]
+    raw = F.col(value)
+    out = df.withColumn("_dec_text", bytes_to_text(raw))
+    out = out.withColumn("_dec_doc", F.try_parse_json("_dec_text"))
+    out = out.withColumns({f"_dec_v{i}": F.variant_get("_dec_doc", f"$.{f}", "variant") for i, f in enumerate(fields)})
+    out = out.withColumns({f"_dec_k{i}": F.schema_of_variant(f"_dec_v{i}") for i in range(len(fields))})
+    out = out.withColumns({f"_dec_n{i}": _json_number(F.col(f"_dec_k{i}"), F.col(f"_dec_v{i}"))
+                           for i in range(len(measurements))})
+    n = len(measurements)
+    any_missing = F.exists(F.array(*[F.col(f"_dec_v{i}") for i in range(n)]),
+                           lambda v: v.isNull() | F.is_variant_null(v))
+    any_bad = F.exists(F.array(*[F.col(f"_dec_n{i}") for i in range(n)]), lambda x: x.isNull())
+    red, red_kind = F.col(f"_dec_v{len(measurements)}"), F.col(f"_dec_k{len(measurements)}")
+    pt, pt_kind = F.col(f"_dec_v{len(measurements) + 1}"), F.col(f"_dec_k{len(measurements) + 1}")
+    is_object = F.col("_dec_doc").isNotNull() & F.col("_dec_text").rlike(r"^[ \t\r\n]*\{")
+    red_ok = red.isNotNull() & ~F.is_variant_null(red) & red_kind.rlike(_NUMERIC_TYPE)
     reason = (F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("empty"))
               .when(~is_object, F.lit("not_object"))
               .when(any_missing, F.lit("missing_field"))
               .when(any_bad, F.lit("bad_number"))
               .when(~red_ok, F.lit("bad_is_red")))
-    accepted = reason.isNull()
-
-    def when_ok(c: Column) -> Column:
-        return F.when(accepted, c)
-
-    pt = _field(doc, "processingTime")
-    processing_time = F.when(_kind(pt) == "STRING", F.try_variant_get(pt, "$", "string").try_cast("timestamp"))
-    parts = [accepted.alias("accepted"), reason.alias("reason")]
-    parts += [when_ok(numbers[m]).alias(m) for m in measurements]
-    parts += [when_ok(F.try_variant_get(red, "$", "double")).alias("is_red"),
-              when_ok(processing_time).alias("processingTime")]
-    return F.struct(*parts)
+    out = out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    ok = F.col("accepted")
+    processing_time = F.when(pt_kind == "STRING", F.try_variant_get(pt, "$", "string").try_cast("timestamp"))
+    decoded = {m: F.when(ok, F.col(f"_dec_n{i}")) for i, m in enumerate(measurements)}
+    decoded["is_red"] = F.when(ok, F.try_variant_get(red, "$", "double"))
+    decoded["processingTime"] = F.when(ok, processing_time)
+    out = out.withColumns(decoded)
+    return out.drop(*[c for c in out.columns if c.startswith("_dec_")])
 
 
 def format_instant(at: dt.datetime) -> str:

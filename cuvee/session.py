@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app_name: str = "cuvee", shuffle_par
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
@@ -33,6 +34,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_for_decoding(spark: SparkSession) -> None:
+    """Session settings for plans that decode JSON readings.
+
+    The decoder's wide projections (one Variant field, type and number per measurement) make
+    Catalyst's constraint inference enumerate alias combinations without bound once a filter or join
+    sits above them; planning then never ends. Constraint propagation only adds inferred filters, so
+    turning it off changes no result.
+    """
+    use_utc(spark)
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -30,6 +30,9 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    import datetime as dt
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
         import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,10 +43,21 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(x):
+    import datetime as dt
+    if x is None:
+        return (1, "", 0)
+    if isinstance(x, (bool, int, float)):
+        return (0, "n", float(x))
+    if isinstance(x, (dt.date, dt.datetime)):
+        return (0, "t", x.isoformat())
+    return (0, type(x).__name__, x)
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = [tuple(_norm_value(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
