@@ -8,6 +8,7 @@ rejected message gets the first reason that applies without a second parse.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,10 @@ def decode_readings(df: DataFrame, value: str = "value", measurements: list[str]
               .when(any_bad, F.lit("bad_number"))
               .when(~red_ok, F.lit("bad_is_red")))
     out = out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    # Decode counts per query (and per micro-batch on a stream). The observation also keeps filters on
+    # ``accepted`` above this point, so the optimizer never copies the whole decoder into a filter.
+    out = out.observe(f"decode_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"),
+                      F.count_if(F.col("accepted")).alias("accepted"))
     ok = F.col("accepted")
     processing_time = F.when(pt_kind == "STRING", F.try_variant_get(pt, "$", "string").try_cast("timestamp"))
     decoded = {m: F.when(ok, F.col(f"_dec_n{i}")) for i, m in enumerate(measurements)}
