@@ -56,10 +56,10 @@ def query_id_of(spark: SparkSession, checkpoint: str) -> str:
 
 
 class BatchCommitter:
-    """``foreachBatch`` target that appends each micro-batch to ``table_path`` exactly once.
+    """``foreachBatch`` target that appends each micro-batch to one or more tables exactly once.
 
-    ``split`` may route one batch to several tables: a mapping of table path to a function of the
-    batch frame. Every table gets the same write-once treatment.
+    ``outputs`` maps a table path to a function choosing that table's rows from the batch; every
+    table gets the same write-once treatment. A batch feeding several tables is cached once.
     """
 
     def __init__(self, outputs: dict[str, callable], checkpoint: str, fail_after_batch: int | None = None):
@@ -73,7 +73,9 @@ class BatchCommitter:
         files = _Files(spark)
         if self._query_id is None:
             self._query_id = query_id_of(spark, self.checkpoint)
-        batch = batch.persist()
+        shared = len(self.outputs) > 1
+        if shared:
+            batch = batch.persist()
         try:
             for table_path, select in self.outputs.items():
                 final = f"{table_path.rstrip('/')}/query_id={self._query_id}/batch_id={batch_id}"
@@ -84,7 +86,8 @@ class BatchCommitter:
                 if not files.rename(staging, final) and not files.exists(final):
                     raise RuntimeError(f"could not commit batch {batch_id} to {final}")
         finally:
-            batch.unpersist()
+            if shared:
+                batch.unpersist()
         if self.fail_after_batch is not None and batch_id == self.fail_after_batch:
             raise RuntimeError(f"injected failure after committing batch {batch_id}")
 

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cuvee.functions.messages import bytes_to_text
 from cuvee.models.frozen import WINE_REFERENCE_MODEL, TreeEnsemble
@@ -24,61 +20,80 @@ KEPT_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
     T.StructField("timestamp", T.TimestampType()),
 ])
-LAST_SEEN_SCHEMA = T.StructType([T.StructField("last_us", T.LongType())])
-
-
-def _keep_spaced_copies(window_us: int):
-    """Per (key, value) group: keep a copy only when the previous copy is more than the window older."""
-
-    def step(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-        us = rows["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
-        prev = state.get[0] if state.exists else None
-        keep = []
-        for t in us:
-            keep.append(prev is None or t - prev > window_us)
-            prev = t
-        state.update((int(prev),))
-        state.setTimeoutTimestamp(int(prev // 1000) + window_us // 1000 + 1)
-        yield rows[keep][["partition", "offset", "key", "value", "timestamp"]]
-
-    return step
-
-
-def dedupe_redeliveries(stream: DataFrame, window: dt.timedelta = dt.timedelta(hours=1),
-                        lateness: str = "10 minutes") -> DataFrame:
-    """Drop a copy when an earlier copy (kept or dropped) is at most ``window`` older.
-
-    Copies have byte-equal key and value. Each (key, value) keeps only the last copy's time as state,
-    and the state expires once the event-time watermark passes that time plus ``window``, so the
-    state is bounded by the copies seen in the last ``window``. Null values pass through.
+
+
+def _seconds(window: dt.timedelta) -> str:
+    return f"{int(window.total_seconds() * 1_000_000)} microseconds"
+
+
+def copy_windows(records: DataFrame, window: dt.timedelta = dt.timedelta(hours=1),
+                 lateness: str | None = None) -> DataFrame:
+    """Per copy group and tumbling window of width ``window``: first copy, last time and count.
+
+    Copies have byte-equal key and value. A message with a null value is a group of its own. This is
+    one aggregation, combined map-side, so a group redelivered without end costs one row per window;
+    on a stream the watermark on ``timestamp`` (``lateness``) lets Spark drop closed windows' state.
     """
-    window_us = int(window.total_seconds() * 1_000_000)
-    watermarked = stream.withWatermark("timestamp", lateness)
-    passthrough = watermarked.where(F.col("value").isNull()).select("partition", "offset", "key", "value", "timestamp")
-    copies = watermarked.where(F.col("value").isNotNull())
-    kept = copies.groupBy("key", "value").applyInPandasWithState(
-        _keep_spaced_copies(window_us), KEPT_SCHEMA, LAST_SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return kept.unionByName(passthrough)
+    solo = F.when(F.col("value").isNull(), F.struct("partition", "offset"))
+    df = records.withColumn("_solo", solo)
+    if lateness:
+        df = df.withWatermark("timestamp", lateness)
+    return df.groupBy("key", "value", "_solo", F.window("timestamp", _seconds(window)).alias("w")).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+def kept_copies(windows: DataFrame, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Messages that no earlier copy (kept or dropped) precedes by at most ``window``.
+
+    Inside one window every later copy is less than ``window`` after the first, so only the first can
+    be kept; it is kept when the previous window's last copy is more than ``window`` older. Windows
+    further back are always too old. One equi-join to the previous window decides it exactly.
+    """
+    w_us = int(window.total_seconds() * 1_000_000)
+    cur = windows.select("key", "value", "_solo", F.col("w.start").alias("start"), "first")
+    prev = windows.select(F.col("key").alias("p_key"), F.col("value").alias("p_value"),
+                          F.col("_solo").alias("p_solo"), F.col("w.start").alias("p_start"), F.col("last").alias("p_last"))
+    cond = (cur["key"].eqNullSafe(prev["p_key"]) & cur["value"].eqNullSafe(prev["p_value"])
+            & cur["_solo"].eqNullSafe(prev["p_solo"])
+            & (F.unix_micros(prev["p_start"]) == F.unix_micros(cur["start"]) - F.lit(w_us)))
+    joined = cur.join(prev, cond, "left")
+    gap = F.unix_micros(F.col("first.timestamp")) - F.unix_micros(F.col("p_last"))
+    keep = F.col("value").isNull() | F.col("p_last").isNull() | (gap > F.lit(w_us))
+    return joined.where(keep).select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
+                                     "key", "value", F.col("first.timestamp").alias("timestamp"))
+
+
+def latest_windows(changes: DataFrame) -> DataFrame:
+    """Resolve a change log of window aggregates (one row per window per batch) to the newest."""
+    newest = F.max(F.struct("batch_id", "first", "last", "copies")).alias("_n")
+    out = changes.groupBy("key", "value", "_solo", "w").agg(newest)
+    return out.select("key", "value", "_solo", "w", F.col("_n.first").alias("first"), F.col("_n.last").alias("last"),
+                      F.col("_n.copies").alias("copies"))
 
 
 def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str, window: dt.timedelta = dt.timedelta(hours=1),
-                               workspace: str | None = None) -> DataFrame:
-    """Stream the reading topic, drop redelivered copies within ``window`` and keep the rest."""
+                               lateness: str = "1 hour", workspace: str | None = None,
+                               source: FileTopic | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the reading topic and keep each message unless a copy came at most ``window`` before it.
+
+    The stream keeps only window aggregates as state, bounded by the watermark; each micro-batch's
+    updated windows are committed once to a change log, which resolves to the kept messages.
+    """
     ws = workspace or new_workspace(spark, "stream")
-    source = FileTopic(tables_dir, file_filter="source_messages.parquet")
-    kept = dedupe_redeliveries(source.read_stream(spark), window)
-    q = (kept.writeStream.queryName("stream_dedupe_redeliveries").format("parquet").option("path", f"{ws}/kept")
-         .option("checkpointLocation", f"{ws}/checkpoints/dedupe").outputMode("append")
-         .trigger(availableNow=True).start())
+    source = source or FileTopic(tables_dir, file_filter="source_messages.parquet")
+    checkpoint = f"{ws}/checkpoints/dedupe"
+    committer = BatchCommitter({f"{ws}/copy_windows": lambda b: b}, checkpoint)
+    stream = source.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
+    q = (copy_windows(stream, window, lateness).writeStream
+         .queryName("stream_dedupe_redeliveries").outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(committer).trigger(availableNow=True).start())
     q.awaitTermination()
-    out = spark.read.schema(KEPT_SCHEMA).parquet(f"{ws}/kept")
-    return out.select("partition", "offset", bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"),
-                      "timestamp")
+    kept = kept_copies(latest_windows(read_committed(spark, f"{ws}/copy_windows")), window)
+    return kept.select("partition", "offset", bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"),
+                       "timestamp")
 
 
 def hourly_yes_counts(stream: DataFrame, model: TreeEnsemble = WINE_REFERENCE_MODEL,

@@ -107,3 +107,32 @@ def test_publish_values_follow_the_stored_text(spark, odd_dir):
     assert out.count() == white.count()
     one = out.first().value.decode()
     assert one.startswith('{"') and '"is_red":0.0,"processingTime":"2026-05-02T12:00:00.000Z"}' in one
+
+
+def _stage_by_time(spark, tables_dir, slices):
+    """Copy topic messages into a fresh folder as one file per slice of append time, as a topic grows."""
+    folder = tempfile.mkdtemp(prefix="topic-")
+    msgs = spark.read.parquet(os.path.join(tables_dir, "source_messages.parquet"))
+    us = F.unix_micros("timestamp")
+    bounds = msgs.select(us.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.0)
+    edges = [None] + bounds + [None]
+    for lo, hi in zip(edges, edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (us > F.lit(int(lo)))
+        if hi is not None:
+            cond = cond & (us <= F.lit(int(hi)))
+        msgs.where(cond).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_redelivery_filter_is_the_same_in_small_batches(spark, odd_dir):
+    from cuvee.streaming import stateful
+    from oracle import assert_matches_sql
+    topic_dir = _stage_by_time(spark, odd_dir, 4)
+    ws = tempfile.mkdtemp(prefix="ws-")
+    kept = stateful.stream_dedupe_redeliveries(spark, odd_dir, workspace=ws, source=FileTopic(topic_dir),
+                                               max_files_per_trigger=1)
+    assert_matches_sql(kept, stateful.STREAM_DEDUPE_REDELIVERIES_SQL, odd_dir)
+    again = stateful.stream_dedupe_redeliveries(spark, odd_dir, workspace=ws, source=FileTopic(topic_dir))
+    assert again.count() == kept.count()
