@@ -138,3 +138,17 @@ def test_trials_are_seeded_and_in_range(spark):
     assert a == sample_trials(spark, 20, seed=3).collect()
     assert all(20 <= r.n_estimators <= 1000 and 2 <= r.max_depth <= 5 for r in a)
     assert all(math.exp(-3) <= r.learning_rate <= 1.0 for r in a)
+
+
+def test_scoring_path_is_narrow_and_jvm_only(spark, small_dir):
+    import os
+    from cuvee.streaming.pipeline import score_readings
+    msgs = spark.read.parquet(os.path.join(small_dir, "source_messages.parquet"))
+    plan = score_readings(msgs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_leaderboard_limits_before_the_shuffle(spark, small_dir):
+    from cuvee.plans.tracking import run_leaderboard_topk
+    plan = run_leaderboard_topk(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
