@@ -72,3 +72,13 @@ def cast_features(df: DataFrame, columns: list[str], complete_col: str | None =
             complete = complete & F.col(c).isNotNull()
         out = out.withColumn(complete_col, complete)
     return out
+
+
+def struct_flatten(df: DataFrame, struct_col: str, keep: list[str] | None = None) -> DataFrame:
+    """Lift a struct's fields to top-level columns and drop the envelope; ``keep`` columns stay."""
+    return df.select(*(keep or []), f"{struct_col}.*")
+
+
+def processing_time(at=None) -> Column:
+    """One instant for every row: the given ``at``, else the time the query runs."""
+    return F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()

@@ -20,6 +20,11 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def table_stream_scan(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table as a stream: its existing rows first, then whatever is appended."""
+    return spark.readStream.table(name)
+
+
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if missing, placing its tables under ``location``."""
     where = f" LOCATION '{location}'" if location else ""

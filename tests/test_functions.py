@@ -69,3 +69,24 @@ def test_frozen_model_nulls_and_values(spark):
     assert (got[0].margin, got[0].prediction) == (-0.75 + 0.125 + 0.125, False)
     assert (got[1].margin, got[1].prediction) == (0.5 + 0.125 - 0.125, True)
     assert got[2].margin is None and got[2].prediction is None
+
+
+def test_csv_scan_reads_text_and_normalizes(spark):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # made-up lab file
+    with open(f"{folder}/white.csv", "w") as f:
+        f.write('"fixed acidity";"pH";"quality"\n7.0;3.2;6\n6,5;NA;7\n')
+    from cuvee.sources.csv import csv_scan
+    df = csv_scan(spark, folder)
+    assert df.columns == ["fixed_acidity", "pH", "quality"]
+    assert [tuple(r) for r in df.collect()] == [("7.0", "3.2", "6"), ("6,5", "NA", "7")]
+
+
+def test_struct_flatten_and_processing_time(spark):
+    import datetime as dt
+    from cuvee.operators.columns import processing_time, struct_flatten
+    df = spark.createDataFrame([(1, (2, "x"))], "k int, data struct<a:int,b:string>")
+    assert struct_flatten(df, "data", ["k"]).columns == ["k", "a", "b"]
+    at = dt.datetime(2026, 3, 1, 12, 0)
+    assert df.select(processing_time(at).alias("t")).first().t == at
