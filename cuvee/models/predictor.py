@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cuvee.models.frozen import Leaf, TreeEnsemble
+from cuvee.session import ship_package
 
 
 class Predictor(Protocol):
@@ -33,6 +34,7 @@ def score_with_predictor(df: DataFrame, features: list[str], factory: Callable[[
     ``factory`` is called once per partition; each request holds at most ``max_rows`` rows. The rows
     travel to Python as Arrow batches, so the work scales with the number of partitions.
     """
+    ship_package(df.sparkSession)
     keep = keep if keep is not None else [c for c in df.columns if c not in features]
     cols = list(dict.fromkeys(keep + features))
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(output, output_type, True)])
