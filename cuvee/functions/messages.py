@@ -1,25 +1,21 @@
-"""JSON codecs for topic records.
-
-Decoding parses each value once into a Variant, which keeps JSON types. That lets one pass tell a
-quoted number from a bare one, a missing field from a JSON null and an object from an array, so each
-rejected message gets the first reason that applies without a second parse.
-"""
+"""JSON codecs for topic records: decoding readings with reject reasons, and encoding records."""
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuvee.functions.numbers import measurement_number
 from cuvee.schema import MEASUREMENTS
+from cuvee.session import prepare_for_decoding
 
 REASONS = ["empty", "not_object", "missing_field", "bad_number", "bad_is_red"]
 
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
 ISO_MILLIS = "%Y-%m-%dT%H:%M:%S"
 
 
@@ -32,10 +28,7 @@ def bytes_to_text(c: Column | str) -> Column:
     return F.decode(_col(c), "UTF-8")
 
 
-def _json_number(kind: Column, v: Column) -> Column:
-    """A JSON value as a measurement number: a bare number, or a string holding a decimal."""
-    return (F.when(kind == "STRING", measurement_number(F.try_variant_get(v, "$", "string")))
-            .when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double")))
+ISO_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]"
 
 
 def decode_readings(df: DataFrame, value: str = "value", measurements: list[str] | None = None) -> DataFrame:
@@ -46,41 +39,45 @@ def decode_readings(df: DataFrame, value: str = "value", measurements: list[str]
     accepted when its value is one JSON object whose measurement fields (case-sensitive) each hold a
     number, as a string or a bare number, and whose ``is_red`` is a bare JSON number.
 
-    Each stage is its own projection so that the parsed document and every field are computed once
-    per row; works the same on batch and streaming frames.
+    Two streaming JSON passes read each value. The first takes every field as text: a string gives its
+    content, a bare number its decimal rendering, and a syntax error marks the record corrupt, so it is
+    not an object. The second reads only ``is_red`` as a number, which a quoted value fails. Bare
+    numbers so small or large that Java renders them with an exponent (below 1e-3, from 1e7) read as
+    bad numbers. Every check is a plain expression inside generated code; the same code runs on batch
+    and streaming frames.
     """
+    prepare_for_decoding(df.sparkSession)
     measurements = measurements or MEASUREMENTS
-    fields = measurements + ["is_red", "processingTime"]
+    text_schema = T.StructType([T.StructField(m, T.StringType()) for m in measurements]
+                               + [T.StructField("processingTime", T.StringType()),
+                                  T.StructField("_corrupt", T.StringType())])
+    typed_schema = T.StructType([T.StructField("is_red", T.DoubleType())])
     raw = F.col(value)
     out = df.withColumn("_dec_text", bytes_to_text(raw))
-    out = out.withColumn("_dec_doc", F.try_parse_json("_dec_text"))
-    out = out.withColumns({f"_dec_v{i}": F.variant_get("_dec_doc", f"$.{f}", "variant") for i, f in enumerate(fields)})
-    out = out.withColumns({f"_dec_k{i}": F.schema_of_variant(f"_dec_v{i}") for i in range(len(fields))})
-    out = out.withColumns({f"_dec_n{i}": _json_number(F.col(f"_dec_k{i}"), F.col(f"_dec_v{i}"))
-                           for i in range(len(measurements))})
-    n = len(measurements)
-    any_missing = F.exists(F.array(*[F.col(f"_dec_v{i}") for i in range(n)]),
-                           lambda v: v.isNull() | F.is_variant_null(v))
-    any_bad = F.exists(F.array(*[F.col(f"_dec_n{i}") for i in range(n)]), lambda x: x.isNull())
-    red, red_kind = F.col(f"_dec_v{len(measurements)}"), F.col(f"_dec_k{len(measurements)}")
-    pt, pt_kind = F.col(f"_dec_v{len(measurements) + 1}"), F.col(f"_dec_k{len(measurements) + 1}")
-    is_object = F.col("_dec_doc").isNotNull() & F.col("_dec_text").rlike(r"^[ \t\r\n]*\{")
-    red_ok = red.isNotNull() & ~F.is_variant_null(red) & red_kind.rlike(_NUMERIC_TYPE)
+    out = out.withColumns({
+        "_dec_s": F.from_json("_dec_text", text_schema, {"columnNameOfCorruptRecord": "_corrupt"}),
+        "_dec_d": F.from_json("_dec_text", typed_schema, {"allowNonNumericNumbers": "false"}),
+    })
+    out = out.withColumns({f"_dec_n{i}": measurement_number(F.col(f"_dec_s.`{m}`")) for i, m in enumerate(measurements)})
+    is_object = (F.col("_dec_s").isNotNull() & F.col("_dec_s._corrupt").isNull()
+                 & F.col("_dec_text").rlike(r"^[ \t\r\n]*\{"))
+    any_missing = F.greatest(*[F.col(f"_dec_s.`{m}`").isNull() for m in measurements])
+    any_bad = reduce(lambda a, b: a + b, [F.col(f"_dec_n{i}") for i in range(len(measurements))]).isNull()
     reason = (F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("empty"))
               .when(~is_object, F.lit("not_object"))
               .when(any_missing, F.lit("missing_field"))
               .when(any_bad, F.lit("bad_number"))
-              .when(~red_ok, F.lit("bad_is_red")))
+              .when(F.col("_dec_d.is_red").isNull(), F.lit("bad_is_red")))
     out = out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     # Decode counts per query (and per micro-batch on a stream). The observation also keeps filters on
     # ``accepted`` above this point, so the optimizer never copies the whole decoder into a filter.
     out = out.observe(f"decode_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages"),
                       F.count_if(F.col("accepted")).alias("accepted"))
     ok = F.col("accepted")
-    processing_time = F.when(pt_kind == "STRING", F.try_variant_get(pt, "$", "string").try_cast("timestamp"))
+    pt = F.col("_dec_s.processingTime")
     decoded = {m: F.when(ok, F.col(f"_dec_n{i}")) for i, m in enumerate(measurements)}
-    decoded["is_red"] = F.when(ok, F.try_variant_get(red, "$", "double"))
-    decoded["processingTime"] = F.when(ok, processing_time)
+    decoded["is_red"] = F.when(ok, F.col("_dec_d.is_red"))
+    decoded["processingTime"] = F.when(ok & pt.rlike(ISO_PREFIX), pt.try_cast("timestamp"))
     out = out.withColumns(decoded)
     return out.drop(*[c for c in out.columns if c.startswith("_dec_")])
 

@@ -152,3 +152,15 @@ def test_leaderboard_limits_before_the_shuffle(spark, small_dir):
     from cuvee.plans.tracking import run_leaderboard_topk
     plan = run_leaderboard_topk(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_decoder_reads_bare_numbers_in_any_json_form(spark):
+    base = ('{"fixed_acidity":"7","volatile_acidity":"0.3","citric_acid":"0.3","residual_sugar":"2","chlorides":"0.05",'
+            '"free_sulfur_dioxide":"30","total_sulfur_dioxide":"100","density":"0.99","pH":"3.2","sulphates":"0.5",'
+            '"alcohol":ALC,"is_red":1}')
+    # made-up messages: exponent forms, bare and quoted
+    values = [base.replace("ALC", "1.15e1"), base.replace("ALC", '"1.15e1"'), base.replace("ALC", '" 11.5 "')]
+    df = spark.createDataFrame([(bytearray(v.encode()),) for v in values], "value binary")
+    got = decode_readings(df).select("reason", "alcohol", "is_red").collect()
+    assert [(r.reason, r.alcohol, r.is_red) for r in got] == [(None, 11.5, 1.0), ("bad_number", None, None),
+                                                               (None, 11.5, 1.0)]
