@@ -9,6 +9,7 @@ is a SET. The tables assume one writer at a time: Parquet has no transactions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,15 +81,18 @@ class ModelRegistry:
     @classmethod
     def seeded(cls, spark: SparkSession, root: str, versions: DataFrame,
                aliases: DataFrame | None = None) -> "ModelRegistry":
-        """A registry at ``root`` starting from existing version and alias tables."""
+        """A new registry at ``root`` (which must not exist yet) starting from existing tables."""
         reg = cls(spark, root)
         versions.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_VERSIONS_SCHEMA.fields]) \
-            .write.mode("overwrite").parquet(reg.versions_path)
+            .write.mode("errorifexists").parquet(reg.versions_path)
         src = aliases if aliases is not None else spark.createDataFrame([], MODEL_ALIASES_SCHEMA)
         src.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_ALIASES_SCHEMA.fields]) \
-            .write.mode("overwrite").parquet(reg.aliases_path)
+            .write.mode("errorifexists").parquet(reg.aliases_path)
         return reg
 
+    def _staging(self, kind: str) -> str:
+        return f"{self.root}/_staged/{kind}-{uuid.uuid4().hex}"
+
     def versions(self) -> DataFrame:
         return self.spark.read.schema(MODEL_VERSIONS_SCHEMA).parquet(self.versions_path)
 
@@ -108,8 +112,8 @@ class ModelRegistry:
                 .select("name", (F.col("next_version") + F.col("_k")).cast("string").alias("version"),
                         "run_id", "source", F.lit(status).alias("status"),
                         F.lit(at).cast("timestamp").alias("creation_time")))
-        staged_path = f"{self.root}/_staged_versions"
-        rows.write.mode("overwrite").parquet(staged_path)
+        staged_path = self._staging("versions")
+        rows.write.parquet(staged_path)
         new = self.spark.read.schema(MODEL_VERSIONS_SCHEMA).parquet(staged_path)
         new.write.mode("append").parquet(self.versions_path)
         return new
@@ -123,8 +127,8 @@ class ModelRegistry:
                   .withColumn("event_id", F.lit(int(top)) + F.row_number().over(order))
                   .select("event_id", "name", "alias", F.col("version").cast("string").alias("version"),
                           F.lit(at).cast("timestamp").alias("set_at"), F.lit("SET").alias("action")))
-        staged_path = f"{self.root}/_staged_aliases"
-        events.write.mode("overwrite").parquet(staged_path)
+        staged_path = self._staging("aliases")
+        events.write.parquet(staged_path)
         new = self.spark.read.schema(MODEL_ALIASES_SCHEMA).parquet(staged_path)
         new.write.mode("append").parquet(self.aliases_path)
         return new

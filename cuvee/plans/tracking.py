@@ -193,7 +193,7 @@ def deploy_latest_version(spark: SparkSession, tables_dir: str, alias: str = SER
     workspace = workspace or new_workspace(spark, "registry")
     registry = ModelRegistry.seeded(spark, workspace, versions, aliases)
     report_path = f"{workspace}/deploy_report"
-    out.write.mode("overwrite").parquet(report_path)
+    out.write.parquet(report_path)
     report = spark.read.parquet(report_path)
     changes = report.where(F.col("changed") & F.col("latest_version").isNotNull()).select(
         "name", F.lit(alias).alias("alias"), F.col("latest_version").alias("version"))

@@ -47,14 +47,5 @@ def table_append(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").saveAsTable(name)
 
 
-def path_replace(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing what was there, and read it back.
-
-    Reading the written files back cuts the lineage, so later steps never recompute the input.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def path_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
