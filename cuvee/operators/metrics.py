@@ -5,7 +5,8 @@ Rows are first reduced to one row per distinct score with map-side partial aggre
 score costs nothing extra. The running count of negatives below each score is then built without a
 global window: distinct scores are split into buckets at approximate quantiles, bucket totals (a
 table of at most groups x buckets rows) give each bucket's offset, and a window inside each bucket
-finishes the count. No task ever sees more than one bucket of distinct scores.
+finishes the count. No task ever sees more than one bucket of distinct scores, and the per-score
+table is checkpointed once so the input is scanned a single time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuvee.session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
 
 
@@ -78,6 +81,16 @@ def with_counts_below(counts: DataFrame, score: str, group_cols: Sequence[str] =
             .drop("_bucket", "_pos_off", "_neg_off"))
 
 
+def checkpointed(counts: DataFrame) -> DataFrame:
+    """Write the per-score table once to the shared checkpoint folder.
+
+    The quantile pass and the final plan both read it; without this the input would be scanned and
+    scored twice, and a lost executor would replay the whole scan.
+    """
+    checkpoint_root(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def _auc_from_below(below: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     g = list(group_cols)
     agg = below.groupBy(*g).agg(
@@ -94,7 +107,7 @@ def _auc_from_below(below: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC AUC (ties half) per group: ``rows``, ``positives``, ``auc`` (null for one class)."""
-    counts = score_counts(df, score, label, group_cols)
+    counts = checkpointed(score_counts(df, score, label, group_cols))
     return _auc_from_below(with_counts_below(counts, score, group_cols, buckets=buckets), group_cols)
 
 
@@ -117,7 +130,7 @@ def roc_points(df: DataFrame, score: str, label: str, group_cols: Sequence[str]
                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per distinct score ``threshold``: ``tpr`` and ``fpr`` among rows scoring >= it."""
     g = list(group_cols)
-    counts = score_counts(df, score, label, g).withColumn("_all", F.lit(0))
+    counts = checkpointed(score_counts(df, score, label, g).withColumn("_all", F.lit(0)))
     below = with_counts_below(counts, score, g + ["_all"], buckets=buckets)
     totals = counts.groupBy(*g, "_all").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     joined = _null_safe_join(below, totals, g + ["_all"])
