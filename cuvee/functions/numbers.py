@@ -51,7 +51,7 @@ def good_label(grade: Column | str, threshold: int = GOOD_GRADE) -> Column:
 
 
 def strict_threshold_label(c: Column | str, threshold: int = GOOD_GRADE) -> Column:
-    """The reference behaviour: cast the text to int and compare; bad text raises under ANSI."""
+    """Strict labelling: cast the text to int and compare; non-integer text raises under ANSI."""
     return _col(c).cast("int") >= F.lit(threshold)
 
 

@@ -84,12 +84,12 @@ class TreeEnsemble:
         })
 
 
-# The frozen three-tree reference model used to check scoring end to end:
+# The frozen three-tree wine model, used to check scoring end to end:
 # margin = a + b/2 + c/2 with
 #   a = -0.75 if alcohol <= 10.25, -0.25 if alcohol <= 11.75, else 0.5
 #   b =  0.25 if volatile_acidity <= 0.3125, else -0.5
 #   c = -0.25 if sulphates <= 0.5, else 0.25
-WINE_REFERENCE_MODEL = TreeEnsemble(trees=(
+FROZEN_WINE_MODEL = TreeEnsemble(trees=(
     (1.0, Split("alcohol", 10.25, Leaf(-0.75), Split("alcohol", 11.75, Leaf(-0.25), Leaf(0.5)))),
     (0.5, Split("volatile_acidity", 0.3125, Leaf(0.25), Leaf(-0.5))),
     (0.5, Split("sulphates", 0.5, Leaf(-0.25), Leaf(0.25))),

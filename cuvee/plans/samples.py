@@ -2,7 +2,7 @@
 
 Every job reads ``white_wine`` and ``red_wine`` from ``tables_dir``, stacks them with ``is_red`` and
 reads the lab text with the same rules: trimmed decimal text or null, trimmed integer grade, label
-``grade >= 7`` and the seeded md5 hold-out split. Scores come from the frozen three-tree reference
+``grade >= 7`` and the seeded md5 hold-out split. Scores come from the frozen three-tree wine
 model, compiled into the plan as ``CASE`` expressions.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.functions.numbers import measurement_number, unreadable_text
-from cuvee.models.frozen import WINE_REFERENCE_MODEL
+from cuvee.models.frozen import FROZEN_WINE_MODEL
 from cuvee.operators import metrics
 from cuvee.operators.samples import complete_rows, labelled_samples, raw_samples, with_numbers, with_part
 from cuvee.plans.sample_sql import (NUMBERS, RAW_SAMPLES, SAMPLES_CTE, exact_auc_sql, grade_sql, holdout_sql,
@@ -25,7 +25,7 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 def scored_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled samples with the frozen model's margin, probability and prediction."""
-    return WINE_REFERENCE_MODEL.transform(labelled_samples(spark, tables_dir))
+    return FROZEN_WINE_MODEL.transform(labelled_samples(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -73,7 +73,7 @@ def frozen_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frozen-model margin, probability and prediction for each distinct sample."""
     cols = ["alcohol", "volatile_acidity", "sulphates"]
     df = raw_samples(spark, tables_dir).select("sample_id", "is_red", *cols)
-    df = WINE_REFERENCE_MODEL.transform(with_numbers(df, cols))
+    df = FROZEN_WINE_MODEL.transform(with_numbers(df, cols))
     return df.select("sample_id", "is_red", "margin", "probability", "prediction").distinct()
 
 

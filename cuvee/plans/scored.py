@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.models.frozen import WINE_REFERENCE_MODEL
+from cuvee.models.frozen import FROZEN_WINE_MODEL
 from cuvee.models.signature import enforce_signature
 from cuvee.operators.columns import stored_prediction
 from cuvee.operators.samples import with_numbers
@@ -56,7 +56,7 @@ def scored_vs_frozen_agreement(spark: SparkSession, tables_dir: str) -> DataFram
     """Stored predictions against the frozen model's on the same readings, per colour."""
     cols = ["alcohol", "volatile_acidity", "sulphates"]
     df = _scored(spark, tables_dir).select("is_red", "good_quality_prediction", *cols)
-    df = WINE_REFERENCE_MODEL.transform(with_numbers(df, cols)).withColumn("_stored", stored_prediction())
+    df = FROZEN_WINE_MODEL.transform(with_numbers(df, cols)).withColumn("_stored", stored_prediction())
     both = F.col("_stored").isNotNull() & F.col("prediction").isNotNull()
     return df.groupBy("is_red").agg(
         F.count(F.lit(1)).alias("rows"),

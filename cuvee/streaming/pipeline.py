@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuvee.functions.keys import key_bytes, random_event_key, stable_event_key
 from cuvee.functions.messages import bytes_to_text, decode_readings, encode_record, format_instant
-from cuvee.models.frozen import WINE_REFERENCE_MODEL, TreeEnsemble
+from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
 from cuvee.operators.columns import prediction_label
 from cuvee.plans.messages import DECODED_CTE
 from cuvee.schema import MEASUREMENTS, SCORED_SCHEMA
@@ -48,7 +48,7 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def score_readings(records: DataFrame, model: TreeEnsemble = WINE_REFERENCE_MODEL) -> DataFrame:
+def score_readings(records: DataFrame, model: TreeEnsemble = FROZEN_WINE_MODEL) -> DataFrame:
     """Decode topic records and score the accepted ones; batch or streaming, one row out per row in."""
     decoded = decode_readings(records, "value")
     scored = model.transform(decoded)
@@ -104,7 +104,7 @@ def _reject_rows(batch: DataFrame) -> DataFrame:
 
 
 def start_topic_to_table(spark: SparkSession, source: Topic, scored_path: str, rejects_path: str,
-                         checkpoint: str, model: TreeEnsemble = WINE_REFERENCE_MODEL,
+                         checkpoint: str, model: TreeEnsemble = FROZEN_WINE_MODEL,
                          max_per_trigger: int | None = None, fail_after_batch: int | None = None,
                          query_name: str = "score_topic_to_table") -> StreamingQuery:
     """Start the first query: decode and score every record, commit each micro-batch once.
@@ -192,7 +192,7 @@ def decode_target(records: DataFrame) -> DataFrame:
 
 
 def run_scoring_pipeline(spark: SparkSession, source: Topic, workspace: str, at: dt.datetime | None = None,
-                         model: TreeEnsemble = WINE_REFERENCE_MODEL, max_per_trigger: int | None = None,
+                         model: TreeEnsemble = FROZEN_WINE_MODEL, max_per_trigger: int | None = None,
                          fail_after_batch: int | None = None) -> dict[str, str]:
     """Run both queries over what is available: topic to scored table, then scored table to topic."""
     paths = {"scored": f"{workspace}/scored", "rejects": f"{workspace}/rejects", "target": f"{workspace}/target",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuvee.functions.messages import bytes_to_text
-from cuvee.models.frozen import WINE_REFERENCE_MODEL, TreeEnsemble
+from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
 from cuvee.plans.messages import DECODED_CTE
 from cuvee.session import new_workspace, prepare_for_decoding
 from cuvee.sources.topics import FileTopic
@@ -96,7 +96,7 @@ def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str, window: dt.
                        "timestamp")
 
 
-def hourly_yes_counts(stream: DataFrame, model: TreeEnsemble = WINE_REFERENCE_MODEL,
+def hourly_yes_counts(stream: DataFrame, model: TreeEnsemble = FROZEN_WINE_MODEL,
                       lateness: str = "5 days") -> DataFrame:
     """Per hour of measurement: readings scored and readings called good, updated as late ones arrive.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.keys import random_event_key, sample_holdout, stable_event_key
 from cuvee.functions.numbers import measurement_number, quality_value, strict_threshold_label
-from cuvee.models.frozen import WINE_REFERENCE_MODEL
+from cuvee.models.frozen import FROZEN_WINE_MODEL
 from cuvee.operators.columns import normalize_names, prediction_label, union_sources
 
 
@@ -65,7 +65,7 @@ def test_keys(spark):
 def test_frozen_model_nulls_and_values(spark):
     df = spark.createDataFrame([(10.0, 0.3, 0.6), (12.0, 0.2, 0.4), (None, 0.2, 0.4)],
                                "alcohol double, volatile_acidity double, sulphates double")
-    got = WINE_REFERENCE_MODEL.transform(df).select("margin", "prediction").collect()
+    got = FROZEN_WINE_MODEL.transform(df).select("margin", "prediction").collect()
     assert (got[0].margin, got[0].prediction) == (-0.75 + 0.125 + 0.125, False)
     assert (got[1].margin, got[1].prediction) == (0.5 + 0.125 - 0.125, True)
     assert got[2].margin is None and got[2].prediction is None
