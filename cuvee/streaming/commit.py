@@ -41,6 +41,9 @@ class _Files:
         fs.mkdirs(self._path(dst).getParent())
         return bool(fs.rename(self._path(src), self._path(dst)))
 
+    def mkdirs(self, p: str) -> None:
+        self.fs(p).mkdirs(self._path(p))
+
     def read_text(self, p: str) -> str:
         stream = self.fs(p).open(self._path(p))
         try:
@@ -92,6 +95,44 @@ class BatchCommitter:
             raise RuntimeError(f"injected failure after committing batch {batch_id}")
 
 
+class SplitBatchCommitter:
+    """``foreachBatch`` target that writes each micro-batch once and splits it between tables.
+
+    The batch is written a single time into staging, partitioned by ``column``; each value's folder is
+    then renamed into its table as ``query_id=<id>/batch_id=<n>``. A table whose folder already exists
+    is skipped, so a retried batch only completes what is missing. A value with no rows gets an empty
+    folder, which marks that table's share of the batch as committed.
+    """
+
+    def __init__(self, column: str, tables: dict[str, str], checkpoint: str, fail_after_batch: int | None = None):
+        self.column = column
+        self.tables = tables
+        self.checkpoint = checkpoint
+        self.fail_after_batch = fail_after_batch
+        self._query_id: str | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        files = _Files(spark)
+        if self._query_id is None:
+            self._query_id = query_id_of(spark, self.checkpoint)
+        finals = {v: f"{p.rstrip('/')}/query_id={self._query_id}/batch_id={batch_id}" for v, p in self.tables.items()}
+        missing = {v: f for v, f in finals.items() if not files.exists(f)}
+        if missing:
+            any_table = next(iter(self.tables.values())).rstrip("/")
+            staging = f"{any_table}/_staging/{self._query_id}-{batch_id}-{uuid.uuid4().hex}"
+            batch.where(F.col(self.column).isin(list(missing))).write.partitionBy(self.column).parquet(staging)
+            for value, final in missing.items():
+                part = f"{staging}/{self.column}={value}"
+                if files.exists(part):
+                    if not files.rename(part, final) and not files.exists(final):
+                        raise RuntimeError(f"could not commit batch {batch_id} to {final}")
+                else:
+                    files.mkdirs(final)
+        if self.fail_after_batch is not None and batch_id == self.fail_after_batch:
+            raise RuntimeError(f"injected failure after committing batch {batch_id}")
+
+
 def read_committed(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """All committed batches of a table; ``batch_id`` comes from the folder names."""
     reader = spark.read.option("basePath", table_path)

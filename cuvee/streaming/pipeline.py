@@ -23,7 +23,7 @@ from cuvee.schema import MEASUREMENTS, SCORED_SCHEMA
 from cuvee.session import new_workspace, prepare_for_decoding
 from cuvee.sources.tables import read_table
 from cuvee.sources.topics import RECORD_SCHEMA, FileTopic, KafkaTopic
-from cuvee.streaming.commit import BatchCommitter, read_committed
+from cuvee.streaming.commit import SplitBatchCommitter, read_committed
 
 Topic = FileTopic | KafkaTopic
 
@@ -93,14 +93,16 @@ def publish_stable_keys(spark: SparkSession, tables_dir: str, at: dt.datetime |
 
 # ---------------------------------------------------------------------------------------------
 # Query 1: topic -> scored table (+ rejects).
-def _scored_rows(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("accepted")).select(
-        "partition", "offset", bytes_to_text("key").alias("key"), *MEASUREMENTS, "is_red", "good_quality_prediction")
+def outcome_rows(scored: DataFrame) -> DataFrame:
+    """Scored and rejected records in one frame, told apart by ``outcome`` ('scored' / 'rejected').
 
-
-def _reject_rows(batch: DataFrame) -> DataFrame:
-    return batch.where(~F.col("accepted")).select(
-        "partition", "offset", bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"), "reason")
+    Rejected rows carry their value text and reason; scored rows carry numbers and the prediction.
+    """
+    rejected = ~F.col("accepted")
+    return scored.select(
+        F.when(F.col("accepted"), F.lit("scored")).otherwise(F.lit("rejected")).alias("outcome"),
+        "partition", "offset", bytes_to_text("key").alias("key"), *MEASUREMENTS, "is_red", "good_quality_prediction",
+        F.when(rejected, bytes_to_text("value")).alias("value"), "reason")
 
 
 def start_topic_to_table(spark: SparkSession, source: Topic, scored_path: str, rejects_path: str,
@@ -109,16 +111,18 @@ def start_topic_to_table(spark: SparkSession, source: Topic, scored_path: str, r
                          query_name: str = "score_topic_to_table") -> StreamingQuery:
     """Start the first query: decode and score every record, commit each micro-batch once.
 
-    Rejected records go to ``rejects_path`` with their reason. The query processes what is available
-    and stops; rerun it with the same checkpoint to pick up only new input.
+    Each batch is written a single time and split into the scored table and ``rejects_path`` (records
+    that failed to decode, with their reason). The query processes what is available and stops; rerun
+    it with the same checkpoint to pick up only new input.
     """
     prepare_for_decoding(spark)
     if isinstance(source, KafkaTopic):
         stream = source.read_stream(spark, max_offsets_per_trigger=max_per_trigger)
     else:
         stream = source.read_stream(spark, max_files_per_trigger=max_per_trigger)
-    committer = BatchCommitter({scored_path: _scored_rows, rejects_path: _reject_rows}, checkpoint, fail_after_batch)
-    return (score_readings(stream, model).writeStream.queryName(query_name)
+    committer = SplitBatchCommitter("outcome", {"scored": scored_path, "rejected": rejects_path}, checkpoint,
+                                    fail_after_batch)
+    return (outcome_rows(score_readings(stream, model)).writeStream.queryName(query_name)
             .option("checkpointLocation", checkpoint).foreachBatch(committer)
             .trigger(availableNow=True).start())
 
