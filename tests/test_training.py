@@ -13,11 +13,10 @@ from cuvee.models.tracking import RunStore
 from cuvee.models.training import TreeSettings
 from cuvee.operators.ranking import with_run_fields
 from cuvee.plans import training
-from conftest import data_root
 
 
 def test_fitted_model_clears_the_auc_floor_and_reloads(spark):
-    split = training.sample_split(spark, os.path.join(data_root(), "sf0.01"))
+    split = training.sample_split(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     store = RunStore(spark, tempfile.mkdtemp(prefix="runs-"))
     run = training.fit_and_log(store, split, TreeSettings(n_estimators=20), "gradient_boost")
     assert run["test_auc"] >= 0.85
