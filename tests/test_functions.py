@@ -90,3 +90,16 @@ def test_struct_flatten_and_processing_time(spark):
     assert struct_flatten(df, "data", ["k"]).columns == ["k", "a", "b"]
     at = dt.datetime(2026, 3, 1, 12, 0)
     assert df.select(processing_time(at).alias("t")).first().t == at
+
+
+def test_kafka_options_map_to_the_connector():
+    from cuvee.sources.topics import KafkaTopic
+    # made-up broker address and credentials
+    topic = KafkaTopic("broker:9093", "cellar.readings.v1", username="u", password="p")
+    opts = topic.read_options("earliest", max_offsets_per_trigger=500)
+    assert opts["kafka.bootstrap.servers"] == "broker:9093" and opts["subscribe"] == "cellar.readings.v1"
+    assert opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "500"
+    assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "PLAIN"
+    assert opts["kafka.sasl.jaas.config"].startswith("org.apache.kafka.common.security.plain.PlainLoginModule")
+    plain = KafkaTopic("broker:9092", "t", security_protocol="PLAINTEXT").client_options()
+    assert "kafka.sasl.jaas.config" not in plain

@@ -136,3 +136,23 @@ def test_redelivery_filter_is_the_same_in_small_batches(spark, odd_dir):
     assert_matches_sql(kept, stateful.STREAM_DEDUPE_REDELIVERIES_SQL, odd_dir)
     again = stateful.stream_dedupe_redeliveries(spark, odd_dir, workspace=ws, source=FileTopic(topic_dir))
     assert again.count() == kept.count()
+
+
+def test_split_commit_completes_only_what_is_missing(spark):
+    import json
+    from cuvee.streaming.commit import SplitBatchCommitter, read_committed
+    ws = tempfile.mkdtemp(prefix="ws-")
+    os.makedirs(f"{ws}/ck")
+    with open(f"{ws}/ck/metadata", "w") as f:
+        json.dump({"id": "q-test"}, f)
+    batch = spark.createDataFrame([("scored", 1), ("scored", 2), ("rejected", 3)], "outcome string, n int")
+    only_scored = SplitBatchCommitter("outcome", {"scored": f"{ws}/a"}, f"{ws}/ck")
+    only_scored(batch, 0)
+    both = SplitBatchCommitter("outcome", {"scored": f"{ws}/a", "rejected": f"{ws}/b"}, f"{ws}/ck")
+    both(batch, 0)
+    both(batch, 0)
+    both(batch.where(F.col("outcome") == "scored"), 1)
+    a, b = read_committed(spark, f"{ws}/a"), read_committed(spark, f"{ws}/b")
+    assert sorted(r.n for r in a.collect()) == [1, 1, 2, 2] and a.where(F.col("batch_id") == 0).count() == 2
+    assert [r.n for r in b.collect()] == [3]
+    assert os.path.isdir(f"{ws}/b/query_id=q-test/batch_id=1")
