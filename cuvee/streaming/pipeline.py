@@ -211,13 +211,15 @@ def run_scoring_pipeline(spark: SparkSession, source: Topic, workspace: str, at:
 
 
 def score_stream_to_topic(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None,
-                          workspace: str | None = None) -> DataFrame:
+                          workspace: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
     """The flagship: score the reading topic, commit scored batches, republish them to the target topic.
 
     Returns the target topic decoded: one row per accepted reading, redeliveries kept.
+    ``max_per_trigger`` bounds each micro-batch (files here, offsets on Kafka).
     """
     ws = workspace or new_workspace(spark, "stream")
-    paths = run_scoring_pipeline(spark, FileTopic(tables_dir, file_filter="source_messages.parquet"), ws, at)
+    paths = run_scoring_pipeline(spark, FileTopic(tables_dir, file_filter="source_messages.parquet"), ws, at,
+                                 max_per_trigger=max_per_trigger)
     return decode_target(FileTopic(paths["target"], RECORD_SCHEMA).read(spark))
 
 

@@ -117,14 +117,16 @@ def latest_per_hour(changes: DataFrame) -> DataFrame:
 
 
 def stream_hourly_yes_rate(spark: SparkSession, tables_dir: str, workspace: str | None = None,
-                           lateness: str = "5 days") -> DataFrame:
+                           lateness: str = "5 days", source: FileTopic | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming hourly scoring counts; each batch's updated hours are committed once to a change log."""
     prepare_for_decoding(spark)
     ws = workspace or new_workspace(spark, "stream")
-    source = FileTopic(tables_dir, file_filter="source_messages.parquet")
+    source = source or FileTopic(tables_dir, file_filter="source_messages.parquet")
     checkpoint = f"{ws}/checkpoints/hourly"
     committer = BatchCommitter({f"{ws}/hourly_changes": lambda b: b}, checkpoint)
-    q = (hourly_yes_counts(source.read_stream(spark), lateness=lateness).writeStream
+    stream = source.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
+    q = (hourly_yes_counts(stream, lateness=lateness).writeStream
          .queryName("stream_hourly_yes_rate").outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(committer).trigger(availableNow=True).start())
     q.awaitTermination()

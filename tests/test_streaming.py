@@ -156,3 +156,22 @@ def test_split_commit_completes_only_what_is_missing(spark):
     assert sorted(r.n for r in a.collect()) == [1, 1, 2, 2] and a.where(F.col("batch_id") == 0).count() == 2
     assert [r.n for r in b.collect()] == [3]
     assert os.path.isdir(f"{ws}/b/query_id=q-test/batch_id=1")
+
+
+def test_hourly_counts_take_late_readings_in_small_batches(spark, odd_dir):
+    from cuvee.streaming import stateful
+    from oracle import assert_matches_sql
+    topic_dir = _stage_by_time(spark, odd_dir, 4)
+    out = stateful.stream_hourly_yes_rate(spark, odd_dir, workspace=tempfile.mkdtemp(prefix="ws-"),
+                                          source=FileTopic(topic_dir), max_files_per_trigger=1)
+    assert_matches_sql(out, stateful.STREAM_HOURLY_YES_RATE_SQL, odd_dir)
+
+
+def test_flagship_is_the_same_in_small_batches(spark, odd_dir):
+    from oracle import assert_matches_sql
+    topic_dir = _stage_by_time(spark, odd_dir, 3)
+    ws = tempfile.mkdtemp(prefix="ws-")
+    paths = pipeline.run_scoring_pipeline(spark, FileTopic(topic_dir), ws, AT, max_per_trigger=1)
+    out = pipeline.decode_target(FileTopic(paths["target"], pipeline.RECORD_SCHEMA).read(spark))
+    assert_matches_sql(out, pipeline.score_stream_to_topic_sql(AT), odd_dir)
+    assert pipeline.read_scored(spark, paths["scored"]).select("batch_id").distinct().count() == 3
