@@ -164,3 +164,17 @@ def test_decoder_reads_bare_numbers_in_any_json_form(spark):
     got = decode_readings(df).select("reason", "alcohol", "is_red").collect()
     assert [(r.reason, r.alcohol, r.is_red) for r in got] == [(None, 11.5, 1.0), ("bad_number", None, None),
                                                                (None, 11.5, 1.0)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.decimals(min_value=0, max_value=500, places=3, allow_nan=False), min_size=11, max_size=11),
+       st.sampled_from([0.0, 1.0]))
+def test_reading_json_round_trip(spark, numbers, is_red):
+    from cuvee.functions.messages import encode_record
+    from cuvee.schema import MEASUREMENTS
+    texts = [str(n) for n in numbers]
+    row = spark.createDataFrame([tuple(texts) + (is_red,)], ", ".join(f"{m} string" for m in MEASUREMENTS) + ", is_red double")
+    rec = row.select(*encode_record(F.lit("k"), [F.col(m) for m in MEASUREMENTS] + [F.col("is_red")]))
+    got = decode_readings(rec).first()
+    assert got.accepted and got.is_red == is_red
+    assert [getattr(got, m) for m in MEASUREMENTS] == [float(t) for t in texts]
