@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +20,7 @@ from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
 from cuvee.operators.columns import prediction_label
 from cuvee.plans.messages import DECODED_CTE
 from cuvee.schema import MEASUREMENTS, SCORED_SCHEMA
-from cuvee.session import new_workspace, prepare_for_decoding
+from cuvee.session import new_workspace, prepare_for_decoding, use_utc
 from cuvee.sources.tables import read_table
 from cuvee.sources.topics import RECORD_SCHEMA, FileTopic, KafkaTopic
 from cuvee.streaming.commit import SplitBatchCommitter, read_committed
@@ -156,18 +156,26 @@ def scored_table_stream(spark: SparkSession, scored_path: str, schema: T.StructT
     return reader.parquet(scored_path)
 
 
-def scored_records(scored: DataFrame, at: dt.datetime, key_col: str | None = "key") -> DataFrame:
+def stamp(at: dt.datetime | None) -> Column:
+    """``processingTime`` text: the given instant, or one stamp per micro-batch when none is given."""
+    if at is not None:
+        return F.lit(format_instant(at))
+    return F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def scored_records(scored: DataFrame, at: dt.datetime | None, key_col: str | None = "key") -> DataFrame:
     """Target-topic records: measurements, colour, prediction and the stamp; ``batch_id`` is not sent.
 
     The key is the source record's key when ``key_col`` is given, else a new random one.
     """
+    use_utc(scored.sparkSession)
     key = F.col(key_col) if key_col else random_event_key()
     fields = [F.col(m) for m in MEASUREMENTS] + [F.col("is_red"), F.col("good_quality_prediction"),
-                                                  F.lit(format_instant(at)).alias("processingTime")]
+                                                  stamp(at).alias("processingTime")]
     return scored.select(*encode_record(key_bytes(key), fields))
 
 
-def start_table_to_topic(stream: DataFrame, target: Topic, checkpoint: str, at: dt.datetime,
+def start_table_to_topic(stream: DataFrame, target: Topic, checkpoint: str, at: dt.datetime | None,
                          key_col: str | None = "key", query_name: str = "republish_scored_table") -> StreamingQuery:
     """Start the second query: publish each scored row to the target topic."""
     writer = target.sink(scored_records(stream, at, key_col))
@@ -181,7 +189,7 @@ def republish_scored_table(spark: SparkSession, tables_dir: str, at: dt.datetime
     ws = workspace or new_workspace(spark, "stream")
     stream = scored_table_stream(spark, tables_dir, SCORED_SCHEMA, file_filter="scored_readings.parquet")
     target = FileTopic(f"{ws}/target", RECORD_SCHEMA)
-    start_table_to_topic(stream, target, f"{ws}/checkpoints/table_to_topic", at or _now(), key_col=None) \
+    start_table_to_topic(stream, target, f"{ws}/checkpoints/table_to_topic", at, key_col=None) \
         .awaitTermination()
     return target.read(spark)
 
@@ -205,8 +213,8 @@ def run_scoring_pipeline(spark: SparkSession, source: Topic, workspace: str, at:
     start_topic_to_table(spark, source, paths["scored"], paths["rejects"], paths["checkpoint_1"], model,
                          max_per_trigger, fail_after_batch).awaitTermination()
     stream = scored_table_stream(spark, paths["scored"], max_files_per_trigger=max_per_trigger)
-    start_table_to_topic(stream, FileTopic(paths["target"], RECORD_SCHEMA), paths["checkpoint_2"],
-                         at or _now()).awaitTermination()
+    start_table_to_topic(stream, FileTopic(paths["target"], RECORD_SCHEMA), paths["checkpoint_2"], at) \
+        .awaitTermination()
     return paths
 
 

@@ -175,3 +175,11 @@ def test_flagship_is_the_same_in_small_batches(spark, odd_dir):
     out = pipeline.decode_target(FileTopic(paths["target"], pipeline.RECORD_SCHEMA).read(spark))
     assert_matches_sql(out, pipeline.score_stream_to_topic_sql(AT), odd_dir)
     assert pipeline.read_scored(spark, paths["scored"]).select("batch_id").distinct().count() == 3
+
+
+def test_republish_stamps_each_batch_when_no_instant_is_given(spark, small_dir):
+    out = pipeline.republish_scored_table(spark, small_dir)
+    import re
+    stamps = {re.search(r'"processingTime":"([^"]+)"}$', r.value.decode()).group(1) for r in out.collect()}
+    assert len(stamps) == 1
+    assert dt.datetime.strptime(next(iter(stamps)), "%Y-%m-%dT%H:%M:%S.%fZ").year >= 2026
