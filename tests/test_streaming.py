@@ -183,3 +183,20 @@ def test_republish_stamps_each_batch_when_no_instant_is_given(spark, small_dir):
     stamps = {re.search(r'"processingTime":"([^"]+)"}$', r.value.decode()).group(1) for r in out.collect()}
     assert len(stamps) == 1
     assert dt.datetime.strptime(next(iter(stamps)), "%Y-%m-%dT%H:%M:%S.%fZ").year >= 2026
+
+
+def test_redelivery_filter_chains_through_dropped_copies(spark):
+    from cuvee.schema import TOPIC_SCHEMA
+    from cuvee.streaming import stateful
+    t0 = dt.datetime(2026, 3, 1, 10, 59, 0)
+    # made-up copies of one record: +10 min (dropped), +60 min after that (exactly W: dropped),
+    # +59 min after that (dropped, chained through dropped copies), +61 min after that (kept)
+    minutes = [0, 10, 70, 129, 190]
+    rows = [(b"k", b'{"x":1}', "t", 0, i, t0 + dt.timedelta(minutes=m), 0) for i, m in enumerate(minutes)]
+    rows += [(None, None, "t", 1, 0, t0, 0), (None, b"", "t", 1, 1, t0, 0), (None, b"", "t", 1, 2, t0, 0)]
+    folder = tempfile.mkdtemp(prefix="topic-")
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    kept = stateful.stream_dedupe_redeliveries(spark, folder, workspace=tempfile.mkdtemp(prefix="ws-"),
+                                               source=FileTopic(folder))
+    got = sorted((r.partition, r.offset) for r in kept.collect())
+    assert got == [(0, 0), (0, 4), (1, 0), (1, 1)]
