@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,8 @@ class BatchCommitter:
     table gets the same write-once treatment. A batch feeding several tables is cached once.
     """
 
-    def __init__(self, outputs: dict[str, callable], checkpoint: str, fail_after_batch: int | None = None):
+    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]], checkpoint: str,
+                 fail_after_batch: int | None = None):
         self.outputs = outputs
         self.checkpoint = checkpoint
         self.fail_after_batch = fail_after_batch
