@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm.spans import SPANS, SpanRule, all_spans, describe_spans, find_spans, mask_spans, pieces
+from cuvee.llm.texts import broadcast_if_small
 from cuvee.session import checkpoint_root
 from cuvee.sources.tables import read_table
 
@@ -132,10 +133,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Rows and columns are whatever was given; null texts stay null.
     """
     checkpoint_root(docs.sparkSession)
-    more = _discovered(_scan(docs).select("doc_id", "text_hash", "slots").checkpoint())
+    more = _discovered(_scan(docs).select("doc_id", "text_hash", "slots").checkpoint()).drop("context_spans").checkpoint()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("text").alias("text"),
                        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash"))
-    rows = rows.join(more, _same_row(), "left").select("row", "text", "context_texts")
+    rows = rows.join(broadcast_if_small(more, F.length(F.array_join("context_texts", "")) * 4 + 200), _same_row(), "left").select("row", "text", "context_texts")
     hidden = SpanRule("id", SLOT, "", lambda hit: F.array_contains("context_texts", hit))
     rows = rows.withColumn("text", F.when(F.col("context_texts").isNull(), F.col("text")).otherwise(
         mask_spans(F.col("text"), hidden)))

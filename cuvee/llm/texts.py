@@ -46,6 +46,30 @@ def measure_texts(docs: DataFrame, measure: Callable[[bytes], Sequence], fields:
     return docs.select(*kept, F.col(f"`{text}`").cast("binary")).mapInArrow(run, schema)
 
 
+def keep_texts(docs: DataFrame, accept: Callable[[bytes], bool], text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text (empty for null) is accepted."""
+    ship_package(docs.sparkSession)
+    small_batches(docs)
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at).cast(pa.binary())
+            yield batch.filter(pa.array([accept(value.as_py() or b"") for value in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def broadcast_if_small(found: DataFrame, row_bytes: Column | None = None, most_mb: int = 8) -> DataFrame:
+    """Marks a table for broadcasting if its measured size allows it; else Spark shuffles it as usual.
+
+    ``row_bytes`` is the size of a row, by default that of a few numbers. Pass a table that is saved or
+    checkpointed: it is read once to be measured.
+    """
+    size = found.agg(F.sum(F.lit(64) if row_bytes is None else row_bytes)).first()[0] or 0
+    return F.broadcast(found) if size <= most_mb << 20 else found
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
