@@ -24,8 +24,8 @@ def _col(c: Column | str) -> Column:
 
 
 def bytes_to_text(c: Column | str) -> Column:
-    """UTF-8 text of a binary column; null stays null."""
-    return F.decode(_col(c), "UTF-8")
+    """UTF-8 text of a binary column; null stays null and invalid bytes become U+FFFD."""
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 ISO_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]"
@@ -41,25 +41,34 @@ def decode_readings(df: DataFrame, value: str = "value", measurements: list[str]
 
     Two streaming JSON passes read each value. The first takes every field as text: a string gives its
     content, a bare number its decimal rendering, and a syntax error marks the record corrupt, so it is
-    not an object. The second reads only ``is_red`` as a number, which a quoted value fails. Bare
-    numbers so small or large that Java renders them with an exponent (below 1e-3, from 1e7) read as
-    bad numbers. Every check is a plain expression inside generated code; the same code runs on batch
-    and streaming frames.
+    not an object. The second reads only ``is_red`` as a number, which a quoted value fails. Spark's parser
+    ignores what follows the first value, so each pass wraps the text in brackets of its own kind, where
+    anything after the object is an error. Bare numbers that are rendered with an exponent (below 1e-3,
+    from 1e7) are read once more as numbers, which text with an exponent fails. Values that are not
+    valid UTF-8 are not objects. The same code runs on batch and streaming frames.
     """
     prepare_for_decoding(df.sparkSession)
     measurements = measurements or MEASUREMENTS
-    text_schema = T.StructType([T.StructField(m, T.StringType()) for m in measurements]
-                               + [T.StructField("processingTime", T.StringType()),
-                                  T.StructField("_corrupt", T.StringType())])
-    typed_schema = T.StructType([T.StructField("is_red", T.DoubleType())])
+    text_schema = T.StructType([T.StructField("v", T.StructType(
+        [T.StructField(m, T.StringType()) for m in [*measurements, "processingTime"]])),
+        T.StructField("_corrupt", T.StringType())])
+    typed_schema = T.ArrayType(T.StructType([T.StructField("is_red", T.DoubleType())]))
+    number_schema = T.StructType([T.StructField(m, T.DoubleType()) for m in measurements])
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
     raw = F.col(value)
-    out = df.withColumn("_dec_text", bytes_to_text(raw))
+    text = raw.cast("string")
+    out = df.withColumn("_dec_text", F.when(F.is_valid_utf8(text), text))
     out = out.withColumns({
-        "_dec_s": F.from_json("_dec_text", text_schema, {"columnNameOfCorruptRecord": "_corrupt"}),
-        "_dec_d": F.from_json("_dec_text", typed_schema, {"allowNonNumericNumbers": "false"}),
-    })
-    out = out.withColumns({f"_dec_n{i}": measurement_number(F.col(f"_dec_s.`{m}`")) for i, m in enumerate(measurements)})
-    is_object = (F.col("_dec_s").isNotNull() & F.col("_dec_s._corrupt").isNull()
+        "_dec_o": F.from_json(F.concat(F.lit('{"v":'), "_dec_text", F.lit("}")), text_schema,
+                              strict | {"columnNameOfCorruptRecord": "_corrupt"}),
+        "_dec_d": F.get(F.from_json(F.concat(F.lit("["), "_dec_text", F.lit("]")), typed_schema, strict), F.lit(0)),
+    }).withColumn("_dec_s", F.col("_dec_o.v"))
+    exponents = {m: F.col(f"_dec_s.`{m}`").rlike(r"^-?[0-9.]+E-?[0-9]+$") for m in measurements}
+    out = out.withColumn("_dec_e", F.when(reduce(lambda a, b: a | b, [F.coalesce(e, F.lit(False)) for e in exponents.values()]),
+                                          F.from_json("_dec_text", number_schema, strict)))
+    out = out.withColumns({f"_dec_n{i}": F.when(exponents[m], F.col(f"_dec_e.`{m}`")).otherwise(
+        measurement_number(F.col(f"_dec_s.`{m}`"))) for i, m in enumerate(measurements)})
+    is_object = (F.col("_dec_s").isNotNull() & F.col("_dec_o._corrupt").isNull()
                  & F.col("_dec_text").rlike(r"^[ \t\r\n]*\{"))
     any_missing = F.greatest(*[F.col(f"_dec_s.`{m}`").isNull() for m in measurements])
     any_bad = reduce(lambda a, b: a + b, [F.col(f"_dec_n{i}") for i in range(len(measurements))]).isNull()

@@ -17,6 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuvee.schema import TOPIC_SCHEMA
 
+#: Files in a micro-batch unless told otherwise, so that a failed one repeats little work.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 RECORD_SCHEMA = T.StructType([T.StructField("key", T.BinaryType(), True), T.StructField("value", T.BinaryType(), True)])
 
 
@@ -67,20 +70,12 @@ class KafkaTopic:
 
 @dataclass
 class FileTopic:
-    """A topic kept as Parquet files under ``path``.
-
-    ``file_filter`` narrows the folder to matching file names, so one table file among others (as a
-    topic reader's export) can be streamed as a topic.
-    """
+    """A topic kept as Parquet files under ``path``."""
     path: str
     schema: T.StructType = TOPIC_SCHEMA
-    file_filter: str | None = None
 
     def _reader(self, reader):
-        reader = reader.schema(self.schema)
-        if self.file_filter:
-            reader = reader.option("pathGlobFilter", self.file_filter)
-        return reader
+        return reader.schema(self.schema)
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         reader = self._reader(spark.readStream)
@@ -96,3 +91,16 @@ class FileTopic:
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         return records.select("key", "value").writeStream.format("parquet").option("path", self.path)
+
+
+def table_path_pattern(tables_dir: str, name: str) -> str:
+    """A pattern that matches only the named table, be it a single Parquet file or a folder of them.
+
+    Spark streams files from folders or from patterns; a pattern is what works for both.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def table_topic(tables_dir: str, name: str, schema: T.StructType = TOPIC_SCHEMA) -> FileTopic:
+    """A topic reader's export, one of the tables in a folder, as a topic."""
+    return FileTopic(table_path_pattern(tables_dir, name), schema)

@@ -22,7 +22,7 @@ from cuvee.plans.messages import DECODED_CTE
 from cuvee.schema import MEASUREMENTS, SCORED_SCHEMA
 from cuvee.session import new_workspace, prepare_for_decoding, use_utc
 from cuvee.sources.tables import read_table
-from cuvee.sources.topics import RECORD_SCHEMA, FileTopic, KafkaTopic
+from cuvee.sources.topics import RECORD_SCHEMA, FileTopic, KafkaTopic, table_path_pattern, table_topic
 from cuvee.streaming.commit import SplitBatchCommitter, read_committed
 
 Topic = FileTopic | KafkaTopic
@@ -135,7 +135,7 @@ def score_topic_to_table(spark: SparkSession, tables_dir: str, workspace: str |
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the reading topic from its earliest record into the scored table, batch by batch."""
     ws = workspace or new_workspace(spark, "stream")
-    source = FileTopic(tables_dir, file_filter="source_messages.parquet")
+    source = table_topic(tables_dir, "source_messages")
     q = start_topic_to_table(spark, source, f"{ws}/scored", f"{ws}/rejects", f"{ws}/checkpoints/topic_to_table",
                              max_per_trigger=max_files_per_trigger)
     q.awaitTermination()
@@ -145,25 +145,14 @@ def score_topic_to_table(spark: SparkSession, tables_dir: str, workspace: str |
 # ---------------------------------------------------------------------------------------------
 # Query 2: scored table -> topic.
 def scored_table_stream(spark: SparkSession, scored_path: str, schema: T.StructType = SCORED_TABLE_SCHEMA,
-                        file_filter: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    else:
-        reader = reader.option("basePath", scored_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(scored_path)
 
 
-def stamp(at: dt.datetime | None) -> Column:
-    """``processingTime`` text: the given instant, or one stamp per micro-batch when none is given."""
-    if at is not None:
-        return F.lit(format_instant(at))
-    return F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-
-
-def scored_records(scored: DataFrame, at: dt.datetime | None, key_col: str | None = "key") -> DataFrame:
+def scored_records(scored: DataFrame, at: dt.datetime, key_col: str | None = "key") -> DataFrame:
     """Target-topic records: measurements, colour, prediction and the stamp; ``batch_id`` is not sent.
 
     The key is the source record's key when ``key_col`` is given, else a new random one.
@@ -171,14 +160,17 @@ def scored_records(scored: DataFrame, at: dt.datetime | None, key_col: str | Non
     use_utc(scored.sparkSession)
     key = F.col(key_col) if key_col else random_event_key()
     fields = [F.col(m) for m in MEASUREMENTS] + [F.col("is_red"), F.col("good_quality_prediction"),
-                                                  stamp(at).alias("processingTime")]
+                                                  F.lit(format_instant(at)).alias("processingTime")]
     return scored.select(*encode_record(key_bytes(key), fields))
 
 
 def start_table_to_topic(stream: DataFrame, target: Topic, checkpoint: str, at: dt.datetime | None,
                          key_col: str | None = "key", query_name: str = "republish_scored_table") -> StreamingQuery:
-    """Start the second query: publish each scored row to the target topic."""
-    writer = target.sink(scored_records(stream, at, key_col))
+    """Start the second query: publish each scored row to the target topic.
+
+    All rows carry one instant, ``at`` or the time of this call, however many micro-batches they take.
+    """
+    writer = target.sink(scored_records(stream, at or _now(), key_col))
     return (writer.queryName(query_name).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -187,7 +179,7 @@ def republish_scored_table(spark: SparkSession, tables_dir: str, at: dt.datetime
                            workspace: str | None = None) -> DataFrame:
     """Read the scored table as a stream and publish every row to the target topic as keyed JSON."""
     ws = workspace or new_workspace(spark, "stream")
-    stream = scored_table_stream(spark, tables_dir, SCORED_SCHEMA, file_filter="scored_readings.parquet")
+    stream = scored_table_stream(spark, table_path_pattern(tables_dir, "scored_readings"), SCORED_SCHEMA)
     target = FileTopic(f"{ws}/target", RECORD_SCHEMA)
     start_table_to_topic(stream, target, f"{ws}/checkpoints/table_to_topic", at, key_col=None) \
         .awaitTermination()
@@ -226,7 +218,7 @@ def score_stream_to_topic(spark: SparkSession, tables_dir: str, at: dt.datetime
     ``max_per_trigger`` bounds each micro-batch (files here, offsets on Kafka).
     """
     ws = workspace or new_workspace(spark, "stream")
-    paths = run_scoring_pipeline(spark, FileTopic(tables_dir, file_filter="source_messages.parquet"), ws, at,
+    paths = run_scoring_pipeline(spark, table_topic(tables_dir, "source_messages"), ws, at,
                                  max_per_trigger=max_per_trigger)
     return decode_target(FileTopic(paths["target"], RECORD_SCHEMA).read(spark))
 

@@ -1,44 +1,37 @@
-"""Stateful streaming jobs on the reading topic: redelivery filtering and hourly scoring counts."""
+"""Streaming aggregates of the reading topic: redelivery filtering and hourly scoring counts.
+
+Each micro-batch is reduced to partial results that can be merged in any order, committed once and merged
+when they are read. The streams keep no state, so no message can come too late to count.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cuvee.functions.messages import bytes_to_text
 from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
 from cuvee.plans.messages import DECODED_CTE
 from cuvee.session import new_workspace, prepare_for_decoding
-from cuvee.sources.topics import FileTopic
-from cuvee.streaming.commit import BatchCommitter, read_committed
+from cuvee.sources.topics import DEFAULT_FILES_PER_TRIGGER, FileTopic, table_topic
+from cuvee.streaming.commit import BatchCommitter, query_id_of, read_committed
 from cuvee.streaming.pipeline import score_readings
 
-KEPT_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-    T.StructField("timestamp", T.TimestampType()),
-])
-
-
 def _seconds(window: dt.timedelta) -> str:
     return f"{int(window.total_seconds() * 1_000_000)} microseconds"
 
 
-def copy_windows(records: DataFrame, window: dt.timedelta = dt.timedelta(hours=1),
-                 lateness: str | None = None) -> DataFrame:
+def copy_windows(records: DataFrame, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Per copy group and tumbling window of width ``window``: first copy, last time and count.
 
     Copies have byte-equal key and value. A message with a null value is a group of its own. This is
-    one aggregation, combined map-side, so a group redelivered without end costs one row per window;
-    on a stream the watermark on ``timestamp`` (``lateness``) lets Spark drop closed windows' state.
+    one aggregation, combined map-side, so a group redelivered without end costs one row per window.
     """
     solo = F.when(F.col("value").isNull(), F.struct("partition", "offset"))
-    df = records.withColumn("_solo", solo)
-    if lateness:
-        df = df.withWatermark("timestamp", lateness)
-    return df.groupBy("key", "value", "_solo", F.window("timestamp", _seconds(window)).alias("w")).agg(
+    return records.withColumn("_solo", solo).groupBy("key", "value", "_solo", F.window("timestamp", _seconds(window)).alias("w")).agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.max("timestamp").alias("last"),
         F.count(F.lit(1)).alias("copies"),
@@ -66,71 +59,58 @@ def kept_copies(windows: DataFrame, window: dt.timedelta = dt.timedelta(hours=1)
                                      "key", "value", F.col("first.timestamp").alias("timestamp"))
 
 
-def latest_windows(changes: DataFrame) -> DataFrame:
-    """Resolve a change log of window aggregates (one row per window per batch) to the newest."""
-    newest = F.max(F.struct("batch_id", "first", "last", "copies")).alias("_n")
-    out = changes.groupBy("key", "value", "_solo", "w").agg(newest)
-    return out.select("key", "value", "_solo", "w", F.col("_n.first").alias("first"), F.col("_n.last").alias("last"),
-                      F.col("_n.copies").alias("copies"))
+def merge_windows(parts: DataFrame) -> DataFrame:
+    """Window aggregates of all micro-batches, merged per copy group and window."""
+    return parts.groupBy("key", "value", "_solo", "w").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies"))
 
 
-def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str, window: dt.timedelta = dt.timedelta(hours=1),
-                               lateness: str = "1 hour", workspace: str | None = None,
-                               source: FileTopic | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the reading topic and keep each message unless a copy came at most ``window`` before it.
+def run_partial_aggregation(spark: SparkSession, source: FileTopic, folder: str, name: str,
+                            aggregate: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> DataFrame:
+    """Commit ``aggregate`` of every new micro-batch once; returns what this stream has committed so far.
 
-    The stream keeps only window aggregates as state, bounded by the watermark; each micro-batch's
-    updated windows are committed once to a change log, which resolves to the kept messages.
+    Only batches of the checkpoint's own query are read, so a log that an earlier checkpoint wrote to does
+    not count twice.
     """
-    ws = workspace or new_workspace(spark, "stream")
-    source = source or FileTopic(tables_dir, file_filter="source_messages.parquet")
-    checkpoint = f"{ws}/checkpoints/dedupe"
-    committer = BatchCommitter({f"{ws}/copy_windows": lambda b: b}, checkpoint)
+    checkpoint = f"{folder}/checkpoints/{name}"
+    committer = BatchCommitter({f"{folder}/{name}": aggregate}, checkpoint)
     stream = source.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-    q = (copy_windows(stream, window, lateness).writeStream
-         .queryName("stream_dedupe_redeliveries").outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(committer).trigger(availableNow=True).start())
-    q.awaitTermination()
-    kept = kept_copies(latest_windows(read_committed(spark, f"{ws}/copy_windows")), window)
-    return kept.select("partition", "offset", bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"),
-                       "timestamp")
+    (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+     .foreachBatch(committer).trigger(availableNow=True).start().awaitTermination())
+    return read_committed(spark, f"{folder}/{name}").where(F.col("query_id") == query_id_of(spark, checkpoint))
 
 
-def hourly_yes_counts(stream: DataFrame, model: TreeEnsemble = FROZEN_WINE_MODEL,
-                      lateness: str = "5 days") -> DataFrame:
-    """Per hour of measurement: readings scored and readings called good, updated as late ones arrive.
+def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str, window: dt.timedelta = dt.timedelta(hours=1),
+                               workspace: str | None = None, source: FileTopic | None = None,
+                               max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream the reading topic and keep each message unless a copy came at most ``window`` before it.
 
-    The watermark on the measurement time bounds the state to the hours still open to late readings.
+    What is kept of the past is one row per copy group and window of that width and micro-batch; messages
+    may arrive in any order.
     """
-    scored = score_readings(stream, model).where(F.col("accepted") & F.col("processingTime").isNotNull())
-    return (scored.withWatermark("processingTime", lateness)
-            .groupBy(F.window("processingTime", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(F.col("prediction")).alias("yes"))
-            .select(F.col("w.start").alias("hour"), "readings", "yes"))
+    parts = run_partial_aggregation(
+        spark, source or table_topic(tables_dir, "source_messages"), workspace or new_workspace(spark, "stream"),
+        "copy_windows", lambda batch: copy_windows(batch, window), max_files_per_trigger)
+    return kept_copies(merge_windows(parts), window).select(
+        "partition", "offset", bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"), "timestamp")
 
 
-def latest_per_hour(changes: DataFrame) -> DataFrame:
-    """Resolve an update log (one row per hour per batch that changed it) to the newest counts."""
-    newest = F.max(F.struct("batch_id", "readings", "yes")).alias("_n")
-    return changes.groupBy("hour").agg(newest).select("hour", F.col("_n.readings").alias("readings"),
-                                                      F.col("_n.yes").alias("yes"))
+def hourly_yes_counts(records: DataFrame, model: TreeEnsemble = FROZEN_WINE_MODEL) -> DataFrame:
+    """Per hour of measurement: readings scored and readings called good."""
+    scored = score_readings(records, model).where(F.col("accepted") & F.col("processingTime").isNotNull())
+    return scored.groupBy(F.date_trunc("hour", "processingTime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("prediction")).alias("yes"))
 
 
 def stream_hourly_yes_rate(spark: SparkSession, tables_dir: str, workspace: str | None = None,
-                           lateness: str = "5 days", source: FileTopic | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming hourly scoring counts; each batch's updated hours are committed once to a change log."""
+                           source: FileTopic | None = None,
+                           max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Streaming hourly scoring counts; late readings update their hour however late they are."""
     prepare_for_decoding(spark)
-    ws = workspace or new_workspace(spark, "stream")
-    source = source or FileTopic(tables_dir, file_filter="source_messages.parquet")
-    checkpoint = f"{ws}/checkpoints/hourly"
-    committer = BatchCommitter({f"{ws}/hourly_changes": lambda b: b}, checkpoint)
-    stream = source.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-    q = (hourly_yes_counts(stream, lateness=lateness).writeStream
-         .queryName("stream_hourly_yes_rate").outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(committer).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return latest_per_hour(read_committed(spark, f"{ws}/hourly_changes"))
+    parts = run_partial_aggregation(
+        spark, source or table_topic(tables_dir, "source_messages"), workspace or new_workspace(spark, "stream"),
+        "hourly_counts", hourly_yes_counts, max_files_per_trigger)
+    return parts.groupBy("hour").agg(F.sum("readings").alias("readings"), F.sum("yes").alias("yes"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -103,3 +103,34 @@ def test_kafka_options_map_to_the_connector():
     assert opts["kafka.sasl.jaas.config"].startswith("org.apache.kafka.common.security.plain.PlainLoginModule")
     plain = KafkaTopic("broker:9092", "t", security_protocol="PLAINTEXT").client_options()
     assert "kafka.sasl.jaas.config" not in plain
+
+
+def test_decoder_on_odd_json(spark):
+    """Made-up messages: each gives the right number or the right reason."""
+    from cuvee.functions.messages import decode_readings
+    from cuvee.schema import MEASUREMENTS
+
+    def message(**changed):
+        fields = {m: '"1.5"' for m in MEASUREMENTS} | {"is_red": "0.0"} | changed
+        return "{" + ",".join(f'"{k}":{v}' for k, v in fields.items()) + "}"
+
+    good = message()
+    cases = [(good, None), (message(alcohol="0.0005"), None), (message(alcohol="12345678.5"), None),
+             (message(alcohol='"5.0E-4"'), "bad_number"), (good + " xyz", "not_object"), (good + good, "not_object"),
+             (good.replace('"', "'"), "not_object"), (message(note="NaN"), "not_object"),
+             (message(alcohol="NaN"), "not_object"), (message(is_red='"0.0"'), "bad_is_red"), ("  " + good + "\n", None),
+             ("[" + good + "]", "not_object"), (good[:-1], "not_object"), ("", "empty")]
+    rows = [(i, text.encode()) for i, (text, _) in enumerate(cases)] + [(len(cases), b"\xff" + good.encode())]
+    out = decode_readings(spark.createDataFrame(rows, "n int, value binary")).orderBy("n").collect()
+    assert [r.reason for r in out] == [reason for _, reason in cases] + ["not_object"]
+    assert (out[1].alcohol, out[2].alcohol) == (0.0005, 12345678.5)
+
+
+def test_runs_logged_at_the_same_time_are_all_kept(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from cuvee.models.tracking import RunStore
+    store = RunStore(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        ids = list(pool.map(lambda i: store.log(f"run {i}", {"n": i}, {"test_auc": 0.5}), range(16)))
+    assert sorted(r.run_id for r in store.runs().collect()) == sorted(ids)

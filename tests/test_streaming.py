@@ -177,12 +177,46 @@ def test_flagship_is_the_same_in_small_batches(spark, odd_dir):
     assert pipeline.read_scored(spark, paths["scored"]).select("batch_id").distinct().count() == 3
 
 
-def test_republish_stamps_each_batch_when_no_instant_is_given(spark, small_dir):
-    out = pipeline.republish_scored_table(spark, small_dir)
-    import re
-    stamps = {re.search(r'"processingTime":"([^"]+)"}$', r.value.decode()).group(1) for r in out.collect()}
-    assert len(stamps) == 1
-    assert dt.datetime.strptime(next(iter(stamps)), "%Y-%m-%dT%H:%M:%S.%fZ").year >= 2026
+def test_all_rows_of_a_run_carry_one_instant(spark, small_dir):
+    topic_dir, _ = _stage_topic(spark, small_dir, [[0, 1, 2], [3, 4, 5], [6, 7]])
+    paths = pipeline.run_scoring_pipeline(spark, FileTopic(topic_dir), tempfile.mkdtemp(prefix="ws-"), max_per_trigger=1)
+    out = pipeline.decode_target(FileTopic(paths["target"], pipeline.RECORD_SCHEMA).read(spark))
+    assert out.select("processingTime").distinct().count() == 1
+
+
+def test_order_of_arrival_changes_no_aggregate(spark, small_dir):
+    """One file per group of partitions: most messages arrive long after later ones were seen."""
+    from cuvee.streaming import stateful
+    from oracle import assert_matches_sql
+    topic_dir, _ = _stage_topic(spark, small_dir, [[6, 7], [3, 4, 5], [0, 1, 2]])
+    for job, sql in ((stateful.stream_dedupe_redeliveries, stateful.STREAM_DEDUPE_REDELIVERIES_SQL),
+                     (stateful.stream_hourly_yes_rate, stateful.STREAM_HOURLY_YES_RATE_SQL)):
+        out = job(spark, small_dir, workspace=tempfile.mkdtemp(prefix="ws-"), source=FileTopic(topic_dir),
+                  max_files_per_trigger=1)
+        assert_matches_sql(out, sql, small_dir)
+
+
+def test_tables_stream_alike_as_a_file_and_as_a_folder(spark, small_dir):
+    from cuvee.streaming import stateful
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("source_messages", "scored_readings"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    jobs = [pipeline.score_topic_to_table, pipeline.republish_scored_table, pipeline.score_stream_to_topic,
+            stateful.stream_dedupe_redeliveries, stateful.stream_hourly_yes_rate]
+    for job in jobs:
+        n = job(spark, small_dir).count()
+        assert n > 0 and job(spark, folder).count() == n, job.__name__
+
+
+def test_bad_bytes_are_set_aside_without_stopping_the_stream(spark, small_dir):
+    from cuvee.schema import TOPIC_SCHEMA
+    folder, ws = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="ws-")
+    # made-up record that is not valid UTF-8
+    spark.createDataFrame([(b"k\xff", b"\xff\xfe{", "t", 0, 0, dt.datetime(2026, 3, 1), 0)], TOPIC_SCHEMA).write.mode(
+        "append").parquet(folder)
+    pipeline.start_topic_to_table(spark, FileTopic(folder), f"{ws}/scored", f"{ws}/rejects", f"{ws}/ck").awaitTermination()
+    from cuvee.streaming.commit import read_committed
+    assert [r.reason for r in read_committed(spark, f"{ws}/rejects").collect()] == ["not_object"]
 
 
 def test_redelivery_filter_chains_through_dropped_copies(spark):
