@@ -49,10 +49,11 @@ def find_secrets(docs: DataFrame, rules: tuple[SpanRule, ...] = RULES) -> DataFr
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
 
-    lowered = rows.withColumn("lowered", ascii_lower(F.col("text")))
-    index = lowered.select(
-        "doc_id", "text_hash",
-        F.filter(F.array(*map(F.lit, trigrams)).cast("array<string>"), lambda t: F.contains("lowered", t)).alias("trigrams"),
+    # the one-element array keeps the lower-casing outside the function that runs once per trigram
+    held = F.transform(F.array(ascii_lower(F.col("text"))), lambda lowered: F.filter(
+        F.array(*map(F.lit, trigrams)).cast("array<string>"), lambda t: F.contains(lowered, t)))[0]
+    index = rows.select(
+        "doc_id", "text_hash", held.alias("trigrams"),
         *(find_spans(F.col("text"), rule, rank).alias(rule.kind) for rank, rule in ranked if not queries[rule.kind])).checkpoint()
     postings = index.select("doc_id", "text_hash", F.explode("trigrams").alias("trigram")).distinct()
     # which alternatives of which rules a trigram belongs to; the table is as large as the rules are
