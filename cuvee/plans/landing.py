@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.schema import MEASUREMENTS
 from cuvee.session import new_workspace
 from cuvee.sources import landing
-from cuvee.sources.tables import ensure_namespace, read_table, table_overwrite, table_replace
+from cuvee.sources.tables import ensure_namespace, read_table, table_replace
 
 LANDING_TABLE = "landing_csv_lines"
 SAMPLE_COLUMNS = MEASUREMENTS + ["quality"]
@@ -53,7 +55,10 @@ def parse_landing_rows(lines: DataFrame) -> DataFrame:
 
 
 def load_sample_tables(rows: DataFrame, rejects: DataFrame, namespace: str, location: str) -> dict[str, str]:
-    """Create the namespace, replace the white and red tables, overwrite the inference test table.
+    """Create the namespace and replace the white, red, inference test and quarantine tables.
+
+    Each call writes to folders of its own under ``location``, so tables that an earlier call returned
+    stay readable.
 
     The inference test table is the white rows without ``quality`` and with ``is_red`` 0.0; lines with
     a wrong field count go to a quarantine table with their file and line number.
@@ -61,11 +66,13 @@ def load_sample_tables(rows: DataFrame, rejects: DataFrame, namespace: str, loca
     spark = rows.sparkSession
     ensure_namespace(spark, namespace, location)
     names = {k: f"{namespace}.{k}" for k in ("white_wine", "red_wine", "model_inference_test", "landing_rejects")}
-    table_replace(rows.where(F.col("is_red") == 0.0), names["white_wine"])
-    table_replace(rows.where(F.col("is_red") == 1.0), names["red_wine"])
+    folder = f"{location.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
+    table_replace(rows.where(F.col("is_red") == 0.0), names["white_wine"], f"{folder}/white_wine")
+    table_replace(rows.where(F.col("is_red") == 1.0), names["red_wine"], f"{folder}/red_wine")
     white = spark.read.table(names["white_wine"])
-    table_overwrite(white.drop("quality").withColumn("is_red", F.lit(0.0)), names["model_inference_test"])
-    table_overwrite(rejects, names["landing_rejects"])
+    table_replace(white.drop("quality").withColumn("is_red", F.lit(0.0)), names["model_inference_test"],
+                  f"{folder}/model_inference_test")
+    table_replace(rejects, names["landing_rejects"], f"{folder}/landing_rejects")
     return names
 
 

@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee.functions.messages import decode_readings
 from cuvee.models.frozen import FROZEN_WINE_MODEL
 from cuvee.models.signature import enforce_signature
 from cuvee.operators.columns import stored_prediction
 from cuvee.operators.samples import with_numbers
+from cuvee.plans.messages import DECODED_CTE
 from cuvee.plans.sample_sql import margin_sql, number_sql
 from cuvee.schema import MEASUREMENTS
-from cuvee.session import new_workspace
+from cuvee.session import new_workspace, use_utc
 from cuvee.sources.tables import ensure_namespace, read_table
 
 SCORED_TABLE = "scored_readings"
@@ -96,6 +98,38 @@ def dedupe_scored_table(spark: SparkSession, tables_dir: str, namespace: str = "
     return dedupe_table(spark, table, location)
 
 
+def scored_latency_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the scoring stream: how long after measurement its rows were committed.
+
+    Rows written twice count once. Batches without a commit, and rows without a time, have no latency.
+    """
+    use_utc(spark)
+    rows = read_table(spark, tables_dir, "scored_offsets").distinct()
+    commits = read_table(spark, tables_dir, "batch_commits").select("batch_id", "committed_at")
+    latency = (F.unix_micros("committed_at") - F.unix_micros("measured_at")) / 1e6
+    return (rows.join(commits, "batch_id", "left").withColumn("latency", latency)
+            .groupBy("batch_id").agg(
+                F.max("committed_at").alias("committed_at"), F.count("*").alias("rows"),
+                F.count_if(F.col("measured_at").isNull()).alias("untimed_rows"), F.min("latency").alias("min_seconds"),
+                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").alias("p50_seconds"),
+                F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency)").alias("p95_seconds"),
+                F.max("latency").alias("max_seconds")))
+
+
+def audit_scored_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic positions that the scoring stream lost, scored more than once, or should not have scored."""
+    position = ["topic", "partition", "offset"]
+    messages = decode_readings(read_table(spark, tables_dir, "source_messages")).select(
+        "topic", F.col("partition").cast("bigint").alias("partition"), "offset", "accepted")
+    scored = read_table(spark, tables_dir, "scored_offsets").groupBy(*position).agg(F.count("*").alias("scored_rows"))
+    both = messages.join(scored, position, "full").select(
+        *position, F.coalesce("accepted", F.lit(False)).alias("accepted"), F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"))
+    problem = (F.when(F.col("accepted") & (F.col("scored_rows") == 0), "lost")
+               .when(F.col("accepted") & (F.col("scored_rows") > 1), "repeated")
+               .when(~F.col("accepted") & (F.col("scored_rows") > 0), "unexpected"))
+    return both.withColumn("problem", problem).where("problem is not null").drop("accepted")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 SCORED_YES_RATE_BY_COLOUR_SQL = """
@@ -129,3 +163,23 @@ SELECT {", ".join(number_sql(m) + " AS " + m for m in MEASUREMENTS)}, CAST(is_re
 """
 
 DEDUPE_SCORED_TABLE_SQL = "SELECT DISTINCT * FROM scored_readings"
+
+SCORED_LATENCY_BY_BATCH_SQL = """
+WITH l AS (SELECT batch_id, committed_at, measured_at, (epoch_us(committed_at) - epoch_us(measured_at)) / 1e6 AS latency
+           FROM (SELECT DISTINCT * FROM scored_offsets) LEFT JOIN batch_commits USING (batch_id))
+SELECT batch_id, max(committed_at) AS committed_at, count(*) AS rows, count_if(measured_at IS NULL) AS untimed_rows,
+       min(latency) AS min_seconds, quantile_disc(latency, 0.5) AS p50_seconds,
+       quantile_disc(latency, 0.95) AS p95_seconds, max(latency) AS max_seconds
+FROM l GROUP BY batch_id
+"""
+
+AUDIT_SCORED_OFFSETS_SQL = f"""
+WITH {DECODED_CTE.strip()},
+m AS (SELECT topic, partition, "offset", accepted FROM source_messages JOIN d USING (partition, "offset")),
+s AS (SELECT topic, partition, "offset", count(*) AS n FROM scored_offsets GROUP BY ALL),
+b AS (SELECT topic, partition, "offset", coalesce(accepted, false) AS accepted, coalesce(n, 0) AS scored_rows
+      FROM m FULL JOIN s USING (topic, partition, "offset"))
+SELECT topic, CAST(partition AS BIGINT) AS partition, "offset", scored_rows,
+       CASE WHEN NOT accepted THEN 'unexpected' WHEN scored_rows = 0 THEN 'lost' ELSE 'repeated' END AS problem
+FROM b WHERE scored_rows <> CAST(accepted AS INTEGER)
+"""

@@ -68,13 +68,16 @@ def check_header_names(columns: DataFrame) -> None:
 
 
 def classified_lines(lines: DataFrame, expected_fields: int = 12) -> DataFrame:
-    """Every line after the header with its ``kind``: blank, header_repeat, row or reject."""
+    """Every line after the header with its ``kind``: blank, header_repeat, row or reject.
+
+    Rows of files whose colour is neither white nor red have no table to go to and are rejects.
+    """
     body = clean_lines(lines).where(F.col("line_no") != 1)
     h = file_headers(lines).select("file_name", "header_text", "column_names", "colour")
     joined = body.join(h, "file_name", "left")
     kind = (F.when(F.col("text") == "", F.lit("blank"))
              .when(F.col("text") == F.col("header_text"), F.lit("header_repeat"))
-             .when(F.col("field_count") == expected_fields, F.lit("row"))
+             .when((F.col("field_count") == expected_fields) & colour_flag(F.col("colour")).isNotNull(), F.lit("row"))
              .otherwise(F.lit("reject")))
     return joined.withColumn("kind", kind)
 
@@ -100,7 +103,7 @@ def parsed_rows(lines: DataFrame, columns: list[str], expected_fields: int = 12)
 
 
 def rejected_lines(lines: DataFrame, expected_fields: int = 12) -> DataFrame:
-    """Lines that are neither blank, header nor a row of ``expected_fields`` fields."""
+    """Lines that are neither blank, header nor a row of ``expected_fields`` fields and a known colour."""
     c = classified_lines(lines, expected_fields).where(F.col("kind") == "reject")
     return c.select("file_name", "line_no", F.col("field_count").cast("int").alias("field_count"),
                     F.col("text").alias("line"))

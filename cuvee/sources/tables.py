@@ -31,10 +31,14 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
 
 
-def table_replace(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Drop the table if present, then create it from ``df``."""
+def table_replace(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
+    """Drop the table if present, then create it from ``df``, at ``path`` if one is given.
+
+    The files of a table with a path outlive it, so readers of the old table are not disturbed.
+    """
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format(fmt).saveAsTable(name)
+    writer = df.write.format(fmt)
+    (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def table_overwrite(df: DataFrame, name: str, fmt: str = "parquet") -> None:

@@ -35,3 +35,16 @@ def test_colliding_header_names_fail(spark):
     lines = _lines(spark, "landing/white/x.csv", ["a b;a_b;c", "1;2;3"])
     with pytest.raises(ValueError):
         landing.check_header_names(landing.header_columns(lines))
+
+
+def test_rows_of_unknown_colours_are_quarantined(spark):
+    # a made-up file of a third colour
+    lines = _lines(spark, "landing/rose/x.csv", [HEADER, ROW, ROW])
+    assert landing.parsed_rows(lines, SAMPLE_COLUMNS).count() == 0 and landing.rejected_lines(lines).count() == 2
+
+
+def test_tables_of_an_earlier_load_stay_readable(spark, small_dir, tmp_path):
+    from cuvee.plans.landing import prepare_sample_tables
+    first = prepare_sample_tables(spark, small_dir, location=str(tmp_path / "a"))
+    second = prepare_sample_tables(spark, small_dir, location=str(tmp_path / "b"))
+    assert first.count() == second.count() > 0
