@@ -119,12 +119,14 @@ class ModelRegistry:
         return new
 
     def set_aliases(self, targets: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-        """Append SET events for rows of ``targets`` (``name``, ``alias``, ``version``)."""
+        """Append SET events for rows of ``targets`` (``name``, ``alias``, ``version``).
+
+        Event ids are unique and larger than all before, with gaps.
+        """
         at = at or dt.datetime.now(dt.timezone.utc)
         top = self.aliases().agg(F.coalesce(F.max("event_id"), F.lit(0))).collect()[0][0]
-        order = Window.orderBy("name", "alias")
         events = (targets
-                  .withColumn("event_id", F.lit(int(top)) + F.row_number().over(order))
+                  .withColumn("event_id", F.lit(int(top) + 1) + F.monotonically_increasing_id())
                   .select("event_id", "name", "alias", F.col("version").cast("string").alias("version"),
                           F.lit(at).cast("timestamp").alias("set_at"), F.lit("SET").alias("action")))
         staged_path = self._staging("aliases")

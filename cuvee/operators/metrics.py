@@ -3,10 +3,10 @@
 The exact ROC AUC counts, for every positive, the negatives with a lower score (ties count half).
 Rows are first reduced to one row per distinct score with map-side partial aggregation, so a hot
 score costs nothing extra. The running count of negatives below each score is then built without a
-global window: distinct scores are split into buckets at approximate quantiles, bucket totals (a
-table of at most groups x buckets rows) give each bucket's offset, and a window inside each bucket
-finishes the count. No task ever sees more than one bucket of distinct scores, and the per-score
-table is checkpointed once so the input is scanned a single time.
+global window: distinct scores are range-partitioned, the partitions' totals (a table of at most groups x
+partitions rows) give each one's offset, and a window inside each partition finishes the count. The
+parallelism is that of the session's shuffles, and the per-score table is checkpointed so the input is
+scanned a single time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cuvee.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
+GRID_BUCKETS = 64
 
 
 def score_counts(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -39,39 +39,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
     return left.join(renamed, cond).drop(*[f"_right_{c}" for c in cols])
 
 
-def quantile_bounds(counts: DataFrame, score: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Approximate quantiles of the distinct scores: at most ``buckets - 1`` split points."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.approxQuantile(score, probs, 0.001)
-    return sorted(set(b for b in bounds if b is not None))
+def in_score_ranges(counts: DataFrame, score: str, buckets: int | None = None) -> DataFrame:
+    """The rows with ``_bucket``, the number of their range of scores; saved, so that numbers stay as they are.
 
-
-def bucket_of(score: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding ``score``: the number of split points at or below it."""
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= score))
+    There are as many ranges as the session's shuffles have partitions, unless ``buckets`` is given.
+    """
+    ranged = counts.repartitionByRange(*([buckets] if buckets else []), score)
+    return checkpointed(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def with_counts_below(counts: DataFrame, score: str, group_cols: Sequence[str] = (),
-                      bucket: Column | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      bucket: Column | None = None, buckets: int | None = None) -> DataFrame:
     """Adds ``pos_below`` / ``neg_below``: rows of the same group with a strictly lower score.
 
-    ``counts`` has one row per group and distinct score (see ``score_counts``). ``bucket`` must be
-    non-decreasing in the score; by default it comes from approximate quantiles of the scores.
+    ``pos_all`` / ``neg_all`` are the group's totals. ``counts`` has one row per group and distinct score
+    (see ``score_counts``). ``bucket`` must be non-decreasing in the score; by default it is the range of
+    scores that a row falls into.
     """
     g = list(group_cols)
-    if bucket is None:
-        bucket = bucket_of(F.col(score), quantile_bounds(counts, score, buckets))
-    cb = counts.withColumn("_bucket", bucket)
+    cb = in_score_ranges(counts, score, buckets) if bucket is None else counts.withColumn("_bucket", bucket)
     totals = cb.groupBy(*g, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
-    before = (Window.partitionBy(*g) if g else Window).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *g, "_bucket",
         F.coalesce(F.sum("_bpos").over(before), F.lit(0)).alias("_pos_off"),
         F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_off"),
+        F.sum("_bpos").over(whole).alias("pos_all"), F.sum("_bneg").over(whole).alias("neg_all"),
     )
     joined = _null_safe_join(cb, offsets, g + ["_bucket"])
     within = Window.partitionBy(*g, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
@@ -84,8 +78,8 @@ def with_counts_below(counts: DataFrame, score: str, group_cols: Sequence[str] =
 def checkpointed(counts: DataFrame) -> DataFrame:
     """Write the per-score table once to the shared checkpoint folder.
 
-    The quantile pass and the final plan both read it; without this the input would be scanned and
-    scored twice, and a lost executor would replay the whole scan.
+    Splitting the scores into ranges and the final plan both read it; without this the input would be
+    scanned and scored several times, and a lost executor would replay the whole scan.
     """
     checkpoint_root(counts.sparkSession)
     return counts.checkpoint(eager=True)
@@ -105,14 +99,14 @@ def _auc_from_below(below: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC (ties half) per group: ``rows``, ``positives``, ``auc`` (null for one class)."""
     counts = checkpointed(score_counts(df, score, label, group_cols))
     return _auc_from_below(with_counts_below(counts, score, group_cols, buckets=buckets), group_cols)
 
 
 def approx_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-               resolution: int = 1_000_000, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               resolution: int = 1_000_000, buckets: int = GRID_BUCKETS) -> DataFrame:
     """ROC AUC of a score in [0, 1] read on a grid of ``1/resolution``.
 
     Only positive-negative pairs whose scores fall in the same grid cell are miscounted (as ties),
@@ -127,17 +121,14 @@ def approx_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str]
 
 
 def roc_points(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """One row per distinct score ``threshold``: ``tpr`` and ``fpr`` among rows scoring >= it."""
     g = list(group_cols)
-    counts = checkpointed(score_counts(df, score, label, g).withColumn("_all", F.lit(0)))
-    below = with_counts_below(counts, score, g + ["_all"], buckets=buckets)
-    totals = counts.groupBy(*g, "_all").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    joined = _null_safe_join(below, totals, g + ["_all"])
-    return joined.select(
+    below = with_counts_below(checkpointed(score_counts(df, score, label, g)), score, g, buckets=buckets)
+    return below.select(
         *g, F.col(score).alias("threshold"),
-        F.try_divide((F.col("_P") - F.col("pos_below")).cast("double"), F.col("_P").cast("double")).alias("tpr"),
-        F.try_divide((F.col("_N") - F.col("neg_below")).cast("double"), F.col("_N").cast("double")).alias("fpr"),
+        F.try_divide((F.col("pos_all") - F.col("pos_below")).cast("double"), F.col("pos_all").cast("double")).alias("tpr"),
+        F.try_divide((F.col("neg_all") - F.col("neg_below")).cast("double"), F.col("neg_all").cast("double")).alias("fpr"),
     )
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.models import registry as reg
+from cuvee.models.frozen import FROZEN_WINE_MODEL
 from cuvee.models.registry import ModelRegistry, version_number
+from cuvee.models.serving import score_by_alias
+from cuvee.operators.columns import tag_source
 from cuvee.operators.ranking import first_run, top_runs, with_run_fields
 from cuvee.session import new_workspace, use_utc
 from cuvee.sources.tables import read_table
@@ -176,10 +179,13 @@ def register_best_run(spark: SparkSession, tables_dir: str, experiment_id: int |
 
 
 def deploy_latest_version(spark: SparkSession, tables_dir: str, alias: str = SERVING_ALIAS,
-                          workspace: str | None = None) -> DataFrame:
+                          workspace: str | None = None, name: str | None = None) -> DataFrame:
     """Point ``alias`` of every model name at its latest version; report what changed.
 
-    The change is appended to a copy of the alias log under ``workspace`` as SET events.
+    The change is appended to a copy of the alias log under ``workspace`` as SET events. Then the version
+    that ``name`` now serves scores the inference test table, the white samples without their grades, into
+    ``workspace/test_table_scores``. ``name`` defaults to the one with the most versions (ties: the
+    smallest); where its model files are missing, the frozen wine model stands in.
     """
     use_utc(spark)
     versions = read_table(spark, tables_dir, "model_versions")
@@ -198,6 +204,13 @@ def deploy_latest_version(spark: SparkSession, tables_dir: str, alias: str = SER
     changes = report.where(F.col("changed") & F.col("latest_version").isNotNull()).select(
         "name", F.lit(alias).alias("alias"), F.col("latest_version").alias("version"))
     registry.set_aliases(changes)
+    if name is None:
+        sizes = versions.groupBy("name").agg(F.count(version_number("version")).alias("n")).where("n > 0")
+        name = sizes.agg(F.min(F.struct((-F.col("n")).alias("k"), "name"))["name"]).first()[0]
+    if name is not None:
+        test_table = tag_source(read_table(spark, tables_dir, "white_wine").drop("quality"), "is_red", 0.0)
+        scored = score_by_alias(registry, test_table, name, alias, stand_in=FROZEN_WINE_MODEL)
+        scored.write.parquet(f"{workspace}/test_table_scores")
     return report
 
 

@@ -45,6 +45,9 @@ class _Files:
     def mkdirs(self, p: str) -> None:
         self.fs(p).mkdirs(self._path(p))
 
+    def remove(self, p: str) -> None:
+        self.fs(p).delete(self._path(p), True)
+
     def read_text(self, p: str) -> str:
         stream = self.fs(p).open(self._path(p))
         try:
@@ -131,6 +134,7 @@ class SplitBatchCommitter:
                         raise RuntimeError(f"could not commit batch {batch_id} to {final}")
                 else:
                     files.mkdirs(final)
+            files.remove(staging)  # made above; only Spark's success marker is left in it
         if self.fail_after_batch is not None and batch_id == self.fail_after_batch:
             raise RuntimeError(f"injected failure after committing batch {batch_id}")
 

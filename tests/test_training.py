@@ -4,15 +4,29 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from cuvee.models import training as tr
 from cuvee.models.registry import ModelRegistry
 from cuvee.models.tracking import RunStore
+from cuvee.models.serving import score_by_alias
 from cuvee.models.training import TreeSettings
+from cuvee.models.tuning import LogUniform, QUniform
 from cuvee.operators.ranking import with_run_fields
-from cuvee.plans import training
+from cuvee.operators.samples import raw_samples
+from cuvee.plans import tracking, training
+
+#: Small fits, so that the jobs are tested whole in little time.
+FEW_TREES = (TreeSettings(n_estimators=8), TreeSettings(n_estimators=12))
+FEW_TREES_SPACE = {"n_estimators": QUniform(5, 10), "learning_rate": LogUniform(-2.0, 0.0), "max_depth": QUniform(2, 4)}
+
+
+@pytest.fixture(scope="module")
+def tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 def test_fitted_model_clears_the_auc_floor_and_reloads(spark):
@@ -38,3 +52,72 @@ def test_registry_numbers_versions_per_name(spark):
     assert {(r.name, r.version) for r in new.collect()} == {("m", "10"), ("n", "1")}
     reg.set_aliases(spark.createDataFrame([("m", "prod", 10)], "name string, alias string, version int"))
     assert reg.resolve("m", "prod") == 10 and reg.source_of("m", 10) == "s1"
+
+
+def test_runs_logged_at_the_same_time_are_all_kept(spark):
+    store = RunStore(spark, tempfile.mkdtemp(prefix="runs-"))
+    with ThreadPoolExecutor(16) as pool:
+        ids = list(pool.map(lambda i: store.log("r", {"i": i}, {"test_auc": i / 16}), range(16)))
+    assert sorted(r.run_id for r in store.runs().collect()) == sorted(ids)
+
+
+def test_baselines_log_fit_and_holdout_quality(spark, tables):
+    folder = tempfile.mkdtemp(prefix="runs-")
+    rows = training.baseline_training_runs(spark, tables, folder, FEW_TREES).collect()
+    assert {(r.run_name, r.n_estimators, r.max_depth, r.learning_rate) for r in rows} == {
+        ("gradient_boost", 8, 3, 0.1), ("gradient_boost", 12, 3, 0.1)}
+    assert all(r.test_auc >= 0.8 for r in rows)
+    for run in RunStore(spark, folder).runs().collect():
+        logged = {m["key"]: m["value"] for m in run.metrics}
+        assert logged["training_accuracy_score"] > 0.8 and 0 < logged["training_log_loss"] < 0.6
+
+
+def test_reloaded_model_predicts_alike_on_all_complete_holdout_rows(spark, tables):
+    row = training.reload_parity_check(spark, tables, settings=FEW_TREES[0]).first()
+    assert row.rows_compared > 500 and row.mismatches == 0
+
+
+def test_search_logs_trials_under_one_parent(spark, tables):
+    folder = tempfile.mkdtemp(prefix="runs-")
+    rows = training.tune_and_select_best(spark, tables, workspace=folder, space=FEW_TREES_SPACE).collect()
+    assert sorted(r.trial_id for r in rows) == [0, 1] and all(r.test_auc >= 0.75 for r in rows)
+    runs = with_run_fields(RunStore(spark, folder).runs()).collect()
+    parent = [r for r in runs if r.parent_run_id is None]
+    assert len(parent) == 1 and {r.parent_run_id for r in runs} == {None, parent[0].run_id}
+
+
+def test_each_training_registers_the_next_version_and_serves_it(spark, tables):
+    registry = ModelRegistry.seeded(spark, tempfile.mkdtemp(prefix="reg-") + "/r", spark.createDataFrame(
+        [("wine", "9", "r0", "s0", "READY", None)],
+        "name string, version string, run_id string, source string, status string, creation_time timestamp"))
+    for version in (10, 11):
+        out = training.train_and_register_model(spark, tables, "wine", 1, registry=registry, baselines=FEW_TREES[:1],
+                                                space=FEW_TREES_SPACE)
+        assert registry.source_of("wine", version)
+    holdout = training.sample_split(spark, tables).test
+    assert out.count() == holdout.count()
+    assert out.where((F.col("probability") > 0.5) != F.col("prediction")).count() == 0
+    registry.set_aliases(spark.createDataFrame([("wine", "prod", 11)], "name string, alias string, version int"))
+    served = score_by_alias(registry, raw_samples(spark, tables), "wine", "prod")
+    assert {r.version for r in served.select("version").distinct().collect()} == {11}
+    differing = (out.select("sample_id", "is_red", F.col("probability").alias("trained")).distinct()
+                 .join(served, ["sample_id", "is_red"]).where(F.abs(F.col("trained") - F.col("probability")) > 1e-9))
+    assert differing.count() == 0
+    with pytest.raises(ValueError):
+        score_by_alias(registry, raw_samples(spark, tables).drop("alcohol"), "wine", "prod")
+
+
+def test_training_from_landing_files_counts_all_usable_rows(spark, tables):
+    row = training.train_from_landing_files(spark, tables, settings=FEW_TREES[0]).first()
+    assert row.train_rows > 3 * row.test_rows > 0 and row.test_auc >= 0.75
+
+
+def test_deployment_scores_the_test_table(spark, tables):
+    folder = tempfile.mkdtemp(prefix="deploy-") + "/registry"
+    report = tracking.deploy_latest_version(spark, tables, workspace=folder)
+    scored = spark.read.parquet(f"{folder}/test_table_scores")
+    version = scored.select("name", "version").distinct().collect()
+    assert len(version) == 1
+    assert report.where((F.col("name") == version[0].name) & (F.col("latest_version") == version[0].version)).count() == 1
+    white = spark.read.parquet(f"{tables}/white_wine.parquet").count()
+    assert 0.9 * white < scored.count() <= white
