@@ -26,9 +26,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; documents without an id stay."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).checkpoint()
-    return docs.join(broadcast_if_small(extra), F.col("doc_id") == F.col("extra_id"), "left_anti")
+    """Keep the document with the smallest id of each near-duplicate group; documents without an id stay.
+
+    Rows are told apart by id and text: an exact repeat of a row goes, and a text that only shares its id with a
+    duplicate stays.
+    """
+    text_hash = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    found = near_duplicates(docs.select("doc_id", "text", text_hash.alias("text_hash")), also=["text_hash"]).select(
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "component_id").checkpoint()
+    same = (F.col("doc_id") == F.col("found_id")) & (text_hash == F.col("found_hash"))
+    extra = found.where("found_id <> component_id").drop("component_id")
+    kept = docs.join(broadcast_if_small(extra), same, "left_anti")
+    repeated = (found.where("found_id = component_id").groupBy("found_id", "found_hash").count().where("count > 1")
+                .drop("count").checkpoint())
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ distance in it exceeds the radius.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -174,22 +174,23 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return grouped.mapInArrow(run, schema).distinct()
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and signed 64-bit ``fingerprint`` of every row."""
     return measure_texts(docs, lambda raw: (simhash(raw, shingle_words),),
-                         StructType([StructField("fingerprint", LongType())]))
+                         StructType([StructField("fingerprint", LongType())]), keep=keep)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS,
+                    also: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links, for every row.
 
-    Needs ``doc_id`` and ``text``; other columns are ignored. Documents without words share fingerprint 0
-    and are linked like any others. Repeated ids stay separate rows of one component; a component in which
-    every id is null has a null ``component_id``. Equal fingerprints are reduced to one before anything is
-    compared, so exact copies cost nothing here.
+    Needs ``doc_id`` and ``text``; other columns are ignored, but those named in ``also`` are returned
+    too. Documents without words share fingerprint 0 and are linked like any others. Repeated ids stay
+    separate rows of one component; a component in which every id is null has a null ``component_id``.
+    Equal fingerprints are reduced to one before anything is compared, so exact copies cost nothing here.
     """
     checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
+    prints = fingerprints(docs, shingle_words, ["doc_id", *also]).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     parts = connected_components(fingerprint_links(distinct.select("fingerprint"), radius)).checkpoint()
     linked = parts.unionByName(parts.select(F.col("root").alias("node"), "root").distinct())
@@ -198,7 +199,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     merged = members.join(smallest, "root").select("fingerprint", "component_id")
     of_print = (distinct.join(merged, "fingerprint", "left")
                 .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id", *also)
 
 
 def hex_digits(value: Column) -> Column:

@@ -116,3 +116,16 @@ def test_pipeline_keeps_good_documents_once(spark):
     assert good.columns == docs.columns and lost <= 0.02 * docs.count() and good.count() < docs.count()
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() <= good.count()
+
+
+def test_pipeline_keeps_one_row_of_each_group_of_copies(spark):
+    import corpus_pipeline
+    copied, other = "the quick brown fox jumps over the lazy dog again", "a wholly different text about wine and its makers"
+    docs = spark.createDataFrame([
+        (1, copied, "a"), (1, copied, "a"), (2, copied, "b"), (3, other, None), (2, "this text shares only its id", "b"),
+        (None, copied, "c"), (4, None, "d"), (5, "", "d")], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [
+        (0, copied), (1, copied), (2, "this text shares only its id"), (3, other)]
+    assert [r.doc_id for r in kept.collect() if not r.text] == [4]
