@@ -60,8 +60,11 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return pack_documents(docs)
+    """Tokenize the documents and give every piece its place in a training sequence.
+
+    Sequences follow the order in which the documents were saved, so the mix of sources holds for them too.
+    """
+    return pack_documents(docs, saved_order=True)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ SEQUENCE_TOKENS = 2048
 #: Sequences a task keeps open; beyond that the fullest is closed.
 OPEN_SEQUENCES = 4096
 END_OF_DOCUMENT = 0
+#: Bits of a sequence's number below a saved row's place in its file, and below the file's place among all. No text
+#: has more than 2**31 tokens, so a row opens fewer than 2**20 sequences of the usual length.
+ROW_BITS, FILE_BITS = 20, 46
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer splits text before merging, and its one special token.
@@ -81,7 +85,37 @@ def load_encoding(path: str):
                              special_tokens=SPECIAL_TOKENS)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _plain_path(path: str) -> str:
+    """Spark writes the same local path with one slash or with three."""
+    return path.replace(":///", ":/", 1)
+
+
+def file_order(files: list[str]) -> dict[str, int]:
+    """Each file's place when names are sorted with their numbers as numbers, as Spark counts part files."""
+    return {name: i for i, name in enumerate(sorted(map(_plain_path, files), key=lambda name: [
+        int(x) if i % 2 else x for i, x in enumerate(re.split(r"([0-9]+)", name))]))}
+
+
+def consecutive(batches: Iterator[pa.RecordBatch], order: dict[str, int]) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+    """Batches cut where the next row is not the one after it in the same file.
+
+    Columns 2 and 3 hold the file and the row's place in it. Each piece comes with the number of its first sequence
+    if a new run of rows begins, else None.
+    """
+    after = None
+    for batch in batches:
+        files = np.array([order[_plain_path(name)] for name in batch.column(2).to_pylist()], np.int64)
+        places = (files << FILE_BITS) + (batch.column(3).to_numpy() << ROW_BITS)
+        cuts = [0, *(np.flatnonzero(np.diff(places) != 1 << ROW_BITS) + 1).tolist(), len(places)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                first = int(places[start])
+                yield None if first == after else first, batch.slice(start, end - start)
+                after = int(places[end - 1]) + (1 << ROW_BITS)
+
+
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
+                   saved_order: bool = False) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``tokens``, ``sequence_id``, ``offset``.
 
     ``tokens`` holds the piece's ids as little-endian unsigned 32-bit numbers; id 0 ends every document.
@@ -91,6 +125,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
 
     ``vocabulary`` is a rank file, by default that of the folder TOKENIZER_DIR; Spark sends it to the
     executors. Numbers of sequences hold the partition in their upper bits.
+
+    With ``saved_order``, for documents just read from Parquet files, sequences are numbered in the order in which the
+    documents were saved: Spark reads large files first, so its partitions do not tell that order. The upper bits
+    then hold the file's and the row's place, and documents of different files never share a sequence.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -103,11 +141,15 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
         StructField("length", LongType()), StructField("tokens", BinaryType()),
         StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
+    order = file_order(docs.inputFiles()) if saved_order else {}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(SparkFiles.get(name))
         open_sequences = OpenSequences(capacity, OPEN_SEQUENCES)
         first_number = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for first, batch in consecutive(batches, order) if saved_order else ((None, batch) for batch in batches):
+            if first is not None:
+                open_sequences, first_number = OpenSequences(capacity, OPEN_SEQUENCES), first
             rows, tokens, pieces = [], [], []
             for i, value in enumerate(batch.column(1)):
                 text = (value.as_py() or b"").decode("utf-8", "replace")
@@ -127,7 +169,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
                  pa.array(length), pa.array(tokens, pa.binary()), pa.array(number), pa.array(offset)],
                 names=schema.names)
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema)
+    place = ["_metadata.file_path", "_metadata.row_index"] if saved_order else []
+    return docs.select("doc_id", F.col("text").cast("binary"), *place).mapInArrow(run, schema)
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

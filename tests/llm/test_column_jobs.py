@@ -129,3 +129,22 @@ def test_pipeline_keeps_one_row_of_each_group_of_copies(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [
         (0, copied), (1, copied), (2, "this text shares only its id"), (3, other)]
     assert [r.doc_id for r in kept.collect() if not r.text] == [4]
+
+
+def test_packed_sequences_follow_the_saved_order(spark, tmp_path):
+    import corpus_pipeline
+    # made-up texts; later files are larger, and Spark reads large files first
+    rows = [(i, " ".join(f"{i * k % 9973}" for k in range(1, 40 * (i // 50 + 1)))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{tmp_path}/docs")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split in (size, "20000"):  # whole files, and files read in several pieces
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert {r.doc_id for r in packed} == set(range(400))
+        assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+        files = [r.doc_id // 50 for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset))]
+        assert files == sorted(files)
