@@ -1,9 +1,9 @@
 """Personal data: well-formed identifiers, and unseen ones that their context gives away.
 
-Emails, addresses, card and phone numbers are found by pattern. They then act as seeds: the words before
-them are candidate patterns, and patterns and instances form a graph whose scores are computed in turns,
-as in Snowball (Agichtein and Gravano, 2000). Patterns that nearly always precede one kind of identifier
-mark the other numbers and codes that follow them.
+Emails, addresses, card and phone numbers are found by pattern. They then act as seeds: the one, two and three
+words before them are candidate patterns, and patterns and instances form a graph whose scores are computed in
+turns, as in Snowball (Agichtein and Gravano, 2000). Patterns
+that nearly always precede one kind of identifier mark the other numbers and codes that follow them.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ RULES = (
 #: Identifier-like pieces of text: phone-like and long spaced numbers, and words with a digit or an at sign.
 SLOT = (r"\+[0-9][ ().0-9-]+[0-9]|[0-9](?:[ -]?[0-9]){11,}+|"
         r"(?:(?<![A-Za-z0-9._%+@/:=-])|\G)(?=[A-Za-z._%+/:=-]*+[0-9@])[A-Za-z0-9._%+@/:=-]*[A-Za-z0-9]")
-#: Characters before an identifier that are looked at for its last two words.
-CONTEXT_CHARS = 48
+#: Words before an identifier that make up its longest pattern, and the characters they are looked for in.
+CONTEXT_WORDS, CONTEXT_CHARS = 3, 96
 #: Digits that an unseen identifier has at least.
 MIN_DIGITS = 6
 #: Different identifiers of one kind that a pattern must precede, its least confidence, and scoring rounds.
@@ -52,23 +52,30 @@ def _kind_of(text: Column) -> Column:
 
 
 def _slots(text: Column) -> Column:
-    """Identifier-like pieces with the two words before them and their places."""
+    """Identifier-like pieces with the last words before them, whatever those are, and their places."""
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        context = F.lower(F.regexp_extract(F.right(piece["gap"], F.lit(CONTEXT_CHARS)), r"(\S+\s+\S+)\s*$", 1))
+        before = F.right(F.concat(state["before"], F.right(piece["gap"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+        context = F.lower(F.regexp_extract(before, rf"((?:\S++\s++){{0,{CONTEXT_WORDS - 1}}}\S++)\s*+$", 1))
         slot = F.struct(context.alias("context"), piece["hit"].alias("text"), start.alias("start"), end.alias("end"))
         use = piece["hit"].isNotNull() & (F.length(_digits(piece["hit"])) >= MIN_DIGITS) | F.contains(piece["hit"], F.lit("@"))
-        return F.struct(end.alias("at"), F.when(use, F.concat(state["found"], F.array(slot)))
-                        .otherwise(state["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.concat(before, F.coalesce(piece["hit"], F.lit(""))).alias("before"),
+                        F.when(use, F.concat(state["found"], F.array(slot))).otherwise(state["found"]).alias("found"))
 
     none = F.array().cast("array<struct<context:string,text:string,start:int,end:int>>")
-    return F.aggregate(pieces(text, SLOT), F.struct(F.lit(0).alias("at"), none.alias("found")), step,
-                       lambda state: state["found"])
+    return F.aggregate(pieces(text, SLOT), F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("found")),
+                       step, lambda state: state["found"])
+
+
+def _patterns(context: Column) -> Column:
+    """The last word, the last two and so on."""
+    words = F.split(context, r"\s+")
+    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, -n, n), " "))
 
 
 def score_contexts(occurrences: DataFrame) -> DataFrame:
-    """``context`` and the ``kind`` of identifier it announces, for patterns of high confidence.
+    """``context``, the ``kind`` of identifier it announces and its ``confidence``, for patterns of high confidence.
 
     ``occurrences`` has ``context``, ``text`` and the text's ``known`` kind, or null. A pattern's
     confidence is the mean trust in the different texts it precedes, one doubtful text added; a known text is
@@ -88,7 +95,7 @@ def score_contexts(occurrences: DataFrame) -> DataFrame:
                   .groupBy("text", "kind").agg((1 - F.exp(doubt)).alias("earned")))
         scored = (graph.join(unseen, ["text", "kind"], "left")
                   .withColumn("trust", F.coalesce("earned", "trust")).drop("earned"))
-    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).select("context", "kind")
+    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).select("context", "kind", "confidence")
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -103,9 +110,15 @@ def _discovered(found: DataFrame) -> DataFrame:
     """Unseen identifiers by row: ``found_id``, ``found_hash``, their ``context_spans`` and ``context_texts``."""
     slots = found.select("doc_id", "text_hash", F.explode("slots").alias("slot")).select("doc_id", "text_hash", "slot.*")
     slots = slots.withColumn("known", _kind_of(F.col("text")))
+    patterns = F.explode(_patterns(F.col("context"))).alias("context")
+    scored = score_contexts(slots.select(patterns, "text", "known")).checkpoint()
     span = F.struct("start", F.lit(len(RULES)).alias("rank"), "end", F.concat("kind", F.lit("_context")).alias("kind"))
-    return (slots.where("known is null").join(score_contexts(slots), "context")
-            .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+    row = [F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")]
+    return (slots.where("known is null").select(*row, "start", "end", "text", patterns)
+            .join(broadcast_if_small(scored, F.length("context") * 4 + 100), "context")
+            .groupBy("found_id", "found_hash", "start", "end", "text")
+            .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+            .groupBy("found_id", "found_hash")
             .agg(F.collect_set(span).alias("context_spans"), F.collect_set("text").alias("context_texts")))
 
 

@@ -62,6 +62,15 @@ def test_contexts_of_known_numbers_reveal_unseen_ones(spark):
     assert masked[100] == "please call me at <ID> today" and masked[1] == "note 1: please call me at <PHONE> today"
 
 
+def test_one_word_labels_reveal_unseen_numbers(spark):
+    # made-up names and numbers
+    rows = [(i, f"Person{i} Miller{i}, phone: +1 (499) 555-{6500 + i}") for i in range(40)]
+    rows += [(100, "Phone: +1 (499) 555-6400\nPhone: 5550109999"), (101, "Jane Doe, phone: 5550108888")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.context_spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert found[100] == found[101] == ["phone_context"] and found[1] == []
+
+
 def test_trigram_queries():
     assert trigram_query("AKIA[A-Z0-9]+") == [["aki", "kia"]]
     assert trigram_query("(abcd|xyz)?[0-9]+") == [] and trigram_query("(abc|xyz)1") == [["abc", "bc1"], ["xyz", "yz1"]]
