@@ -2,7 +2,7 @@
 
 Emails, addresses, card and phone numbers are found by pattern. They then act as seeds: the one, two and three
 words before them are candidate patterns, and patterns and instances form a graph whose scores are computed in
-turns, as in Snowball (Agichtein and Gravano, 2000). Patterns
+turns, as in Snowball (Agichtein and Gravano, 2000): identifiers found by one pattern support others. Patterns
 that nearly always precede one kind of identifier mark the other numbers and codes that follow them.
 """
 
@@ -39,8 +39,11 @@ SLOT = (r"\+[0-9][ ().0-9-]+[0-9]|[0-9](?:[ -]?[0-9]){11,}+|"
 CONTEXT_WORDS, CONTEXT_CHARS = 3, 96
 #: Digits that an unseen identifier has at least.
 MIN_DIGITS = 6
-#: Different identifiers of one kind that a pattern must precede, its least confidence, and scoring rounds.
-MIN_SEEDS, MIN_CONFIDENCE, ROUNDS = 8, 0.8, 3
+#: Different trusted identifiers of one kind that a pattern must precede, its least confidence, and scoring rounds.
+MIN_SEEDS, MIN_CONFIDENCE, ROUNDS = 8, 0.8, 5
+#: While scores are computed, patterns that are right more often than wrong lend trust. Many weak ones would add up
+#: to full trust in any common number.
+LENDS_TRUST = 0.5
 
 
 def _kind_of(text: Column) -> Column:
@@ -80,22 +83,34 @@ def score_contexts(occurrences: DataFrame) -> DataFrame:
     ``occurrences`` has ``context``, ``text`` and the text's ``known`` kind, or null. A pattern's
     confidence is the mean trust in the different texts it precedes, one doubtful text added; a known text is
     trusted fully as its own kind and not at all as another; an unseen one as far as the patterns before it
-    are. Patterns with too few seeds are dropped before the graph is scored.
+    are. Patterns of different lengths before a text overlap, so only those of one length add up, and the
+    length that says most counts. All patterns are scored in every round, also those without a known text; only the
+    last scores decide which have enough trusted texts and confidence.
     """
-    pairs = occurrences.where("context <> ''").groupBy("context", "text").agg(F.max("known").alias("known"))
-    seeds = (pairs.where("known is not null").groupBy("context", "known").count().where(F.col("count") >= MIN_SEEDS)
-             .groupBy("context").agg(F.max_by("known", F.struct("count", "known")).alias("kind")))
-    graph = pairs.join(seeds, "context").withColumn(
-        "trust", F.coalesce((F.col("known") == F.col("kind")).cast("double"), F.lit(0.0))).checkpoint()
-    scored = graph
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("context", "kind").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"))
-        doubt = F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6))))
-        unseen = (graph.where("known is null").select("context", "kind", "text").join(patterns, ["context", "kind"])
-                  .groupBy("text", "kind").agg((1 - F.exp(doubt)).alias("earned")))
-        scored = (graph.join(unseen, ["text", "kind"], "left")
-                  .withColumn("trust", F.coalesce("earned", "trust")).drop("earned"))
-    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).select("context", "kind", "confidence")
+    pairs = (occurrences.where("context <> ''").groupBy("context", "text").agg(F.max("known").alias("known"))
+             .checkpoint())
+    sizes = pairs.groupBy("context").agg(F.count("*").alias("n"))
+    seeds = (pairs.where("known is not null").groupBy("context", F.col("known").alias("kind"))
+             .agg(F.count("*").cast("double").alias("trust"), F.count("*").alias("support")))
+    unseen = pairs.where("known is null").select("context", "text")
+    support = seeds
+    for turn in range(ROUNDS):
+        patterns = (support.join(sizes, "context").select(
+            "context", "kind", "support", (F.col("trust") / (F.col("n") + 1)).alias("confidence"))
+            .where(F.col("confidence") > LENDS_TRUST).checkpoint())
+        if turn == ROUNDS - 1 or patterns.isEmpty():
+            break
+        words = F.size(F.split("context", " "))
+        doubt = F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6)))
+        doubts = [F.sum(F.when(words == n, doubt).otherwise(0.0)) for n in range(1, CONTEXT_WORDS + 1)]
+        earned = (unseen.join(broadcast_if_small(patterns, F.length("context") * 4 + 100), "context")
+                  .groupBy("text", "kind").agg((1 - F.exp(F.least(*doubts))).alias("trust")).checkpoint())
+        found = (unseen.join(broadcast_if_small(earned, F.length("text") * 4 + 100), "text").groupBy("context", "kind")
+                 .agg(F.sum("trust").alias("trust"), F.count_if(F.col("trust") >= MIN_CONFIDENCE).alias("support")))
+        support = seeds.unionByName(found).groupBy("context", "kind").agg(
+            F.sum("trust").alias("trust"), F.sum("support").alias("support"))
+    return (patterns.where((F.col("support") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE)).groupBy("context")
+            .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"), F.max("confidence").alias("confidence")))
 
 
 def _scan(docs: DataFrame) -> DataFrame:

@@ -71,6 +71,16 @@ def test_one_word_labels_reveal_unseen_numbers(spark):
     assert found[100] == found[101] == ["phone_context"] and found[1] == []
 
 
+def test_discovered_numbers_support_new_contexts(spark):
+    # made-up numbers: "ring" precedes none that is well-formed, only some that "phone:" reveals
+    rows = [(i, f"phone: +1 (499) 555-{6500 + i}") for i in range(40)]
+    rows += [(100 + i, f"phone: 55501099{10 + i}") for i in range(12)] + [(200 + i, f"ring 55501099{10 + i}") for i in range(12)]
+    rows += [(300, "ring 5550107777"), (301, "made 5550106666")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.context_spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert found[100] == found[200] == found[300] == ["phone_context"] and found[301] == []
+
+
 def test_trigram_queries():
     assert trigram_query("AKIA[A-Z0-9]+") == [["aki", "kia"]]
     assert trigram_query("(abcd|xyz)?[0-9]+") == [] and trigram_query("(abc|xyz)1") == [["abc", "bc1"], ["xyz", "yz1"]]
