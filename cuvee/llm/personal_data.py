@@ -60,7 +60,7 @@ def _slots(text: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
         before = F.right(F.concat(state["before"], F.right(piece["gap"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
-        context = F.lower(F.regexp_extract(before, rf"((?:\S++\s++){{0,{CONTEXT_WORDS - 1}}}\S++)\s*+$", 1))
+        context = F.lower(F.regexp_extract(before, rf"(?<!\S)((?:\S++\s++){{0,{CONTEXT_WORDS - 1}}}\S++)\s*+$", 1))
         slot = F.struct(context.alias("context"), piece["hit"].alias("text"), start.alias("start"), end.alias("end"))
         use = piece["hit"].isNotNull() & (F.length(_digits(piece["hit"])) >= MIN_DIGITS) | F.contains(piece["hit"], F.lit("@"))
         return F.struct(end.alias("at"), F.concat(before, F.coalesce(piece["hit"], F.lit(""))).alias("before"),
