@@ -1,18 +1,20 @@
 """Conversations rebuilt from messages that quote each other.
 
-Quoted passages are parsed with their levels, normalised and hashed, and joined to the messages that first
+Quoted passages are parsed with their levels, normalised and hashed, and joined to the messages that last
 said them. Each message then answers the one it quotes, and loses its quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.llm.texts import ascii_lower
 
 #: A quoted line: marks, each perhaps after a blank, then what is quoted.
 _QUOTE = r"^((?:[ \t]?>)+)[ \t]?(.*)$"
+#: Turns of a conversation that are searched together for who said a line.
+PART_TURNS = 1024
 
 
 def quoted_lines(text: Column) -> Column:
@@ -31,29 +33,47 @@ def passage_key(line: Column) -> Column:
     return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(plain))
 
 
+def latest_speakers(lines: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``level`` and ``said_in``, the last earlier turn that said the line, per quoted line.
+
+    ``lines`` has ``conv_id``, ``turn``, ``level`` and ``key``. Turns are searched in parts, and each part starts from
+    what the parts before it said last, so a line repeated all through a long conversation is not one task's work.
+    """
+    marks = lines.groupBy("conv_id", "key", F.floor(F.col("turn") / PART_TURNS).alias("part"), "turn").agg(
+        F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("said"),
+        F.collect_set(F.when(F.col("level") > 0, F.col("level"))).alias("levels"))
+    inside = Window.partitionBy("conv_id", "key", "part").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("conv_id", "key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = marks.groupBy("conv_id", "key", "part").agg(F.max("said").alias("said")).select(
+        "conv_id", "key", "part", F.max("said").over(before).alias("said_before"))
+    return (marks.withColumn("said", F.max("said").over(inside)).where(F.size("levels") > 0)
+            .join(parts, ["conv_id", "key", "part"])
+            .select("conv_id", "turn", F.explode("levels").alias("level"), F.coalesce("said", "said_before").alias("said_in"))
+            .where("said_in is not null"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """One row per message: ``conv_id``, ``turn``, ``role``, ``reply_to``, ``depth``, ``text`` and ``formatted``.
+    """One row per message: ``conv_id``, ``turn``, ``role``, ``reply_to``, ``links``, ``depth``, ``text`` and ``formatted``.
 
     Needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. ``text`` is what the message itself says
-    and ``reply_to`` the turn it answers: the latest earlier turn that first said a line it quotes at level one.
-    Deeper quotes belong to that message's own links; ``depth`` is the deepest level quoted. A message that
-    quotes nothing known answers nobody. Replies have higher turns than what they answer, so ordering by
+    and ``links`` the turns it quotes, each with its level: for every quoted line, the last earlier turn that said it.
+    ``reply_to`` is the turn it answers, the latest of those quoted at the lowest known level; ``depth`` is the deepest
+    level quoted. A message that quotes nothing known answers nobody; quotes are looked up in their own conversation. Replies have higher turns than what they answer, so ordering by
     ``conv_id`` and ``turn`` gives the conversation. Null texts count as empty; exact repeats of a row are
     kept and linked alike.
 
-    Lines are matched by conversation and hash and reduced to their first speaker before the join, so neither a
-    common line nor a very long conversation gathers in one task.
+    Lines are matched by conversation, hash and part of the conversation, so neither a common line nor a very long
+    conversation gathers in one task.
     """
     parsed = messages.select("conv_id", "turn", "role", quoted_lines(F.coalesce(F.col("text"), F.lit(""))).alias("lines"))
     lines = parsed.select("conv_id", "turn", F.explode("lines").alias("x")).select(
-        "conv_id", "turn", "x.level", passage_key(F.col("x.line")).alias("key")).where("key is not null and level < 2")
-    said = lines.where("level = 0").groupBy("conv_id", "key").agg(F.min("turn").alias("said_in"))
-    quoted = lines.where("level = 1").select("conv_id", "turn", "key").distinct()
-    links = (quoted.join(said, ["conv_id", "key"]).where("said_in < turn")
-             .groupBy("conv_id", "turn").agg(F.max("said_in").alias("reply_to")))
+        "conv_id", "turn", "x.level", passage_key(F.col("x.line")).alias("key")).where("key is not null")
+    links = latest_speakers(lines).groupBy("conv_id", "turn").agg(
+        F.array_sort(F.collect_set(F.struct("level", "said_in"))).alias("links"),
+        F.max_by("said_in", F.struct(-F.col("level"), "said_in")).alias("reply_to"))
     own = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n"))
     depth = F.array_max(F.transform("lines", lambda x: x["level"]))
     plain = parsed.select("conv_id", "turn", "role", depth.alias("depth"), own.alias("text"))
     return plain.join(links, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", "role", "reply_to", "depth", "text",
+        "conv_id", "turn", "role", "reply_to", "links", "depth", "text",
         F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), "text", F.lit("\n<|end|>\n")).alias("formatted"))

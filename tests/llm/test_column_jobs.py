@@ -125,6 +125,17 @@ def test_replies_lose_their_quotes_and_find_what_they_answer(spark):
                    (2, 0, None, 0, ""), (2, 1, None, 1, "x")]
 
 
+def test_quotes_of_all_levels_find_their_latest_speaker(spark):
+    # made-up mail thread
+    messages = spark.createDataFrame([
+        (1, 1, "user", "Thanks"), (1, 2, "user", "Other"), (1, 3, "user", "thanks"), (1, 4, "user", "> Thanks\n>> Other\nYes"),
+        (1, 5, "user", "> lost\n>> Other\nNo"), (1, 5000, "user", "> Thanks\nLate")],
+        "conv_id int, turn int, role string, text string")
+    got = {r.turn: (r.reply_to, [tuple(x) for x in r.links or []]) for r in quotes.link_quotations(messages).collect()}
+    assert got == {1: (None, []), 2: (None, []), 3: (None, []), 4: (3, [(1, 3), (2, 2)]), 5: (2, [(2, 2)]),
+                   5000: (3, [(1, 3)])}
+
+
 def test_pipeline_keeps_good_documents_once(spark):
     import corpus_pipeline
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
