@@ -60,8 +60,8 @@ def load_sample_tables(rows: DataFrame, rejects: DataFrame, namespace: str, loca
     Each call writes to folders of its own under ``location``, so tables that an earlier call returned
     stay readable.
 
-    The inference test table is the white rows without ``quality`` and with ``is_red`` 0.0; lines with
-    a wrong field count go to a quarantine table with their file and line number.
+    The inference test table is the white rows without ``quality`` and with ``is_red`` 0.0; lines that
+    no table takes go to a quarantine table with their file and line number.
     """
     spark = rows.sparkSession
     ensure_namespace(spark, namespace, location)
@@ -82,7 +82,7 @@ def prepare_sample_tables(spark: SparkSession, tables_dir: str, namespace: str =
     lines = _lines(spark, tables_dir)
     rows = parse_landing_rows(lines)
     location = location or new_workspace(spark, "tables")
-    names = load_sample_tables(rows, landing.rejected_lines(lines), namespace, location)
+    names = load_sample_tables(rows, landing.quarantined_lines(lines), namespace, location)
     return spark.read.table(names["white_wine"]).unionByName(spark.read.table(names["red_wine"]))
 
 

@@ -68,16 +68,13 @@ def check_header_names(columns: DataFrame) -> None:
 
 
 def classified_lines(lines: DataFrame, expected_fields: int = 12) -> DataFrame:
-    """Every line after the header with its ``kind``: blank, header_repeat, row or reject.
-
-    Rows of files whose colour is neither white nor red have no table to go to and are rejects.
-    """
+    """Every line after the header with its ``kind``: blank, header_repeat, row or reject (wrong number of fields)."""
     body = clean_lines(lines).where(F.col("line_no") != 1)
     h = file_headers(lines).select("file_name", "header_text", "column_names", "colour")
     joined = body.join(h, "file_name", "left")
     kind = (F.when(F.col("text") == "", F.lit("blank"))
              .when(F.col("text") == F.col("header_text"), F.lit("header_repeat"))
-             .when((F.col("field_count") == expected_fields) & colour_flag(F.col("colour")).isNotNull(), F.lit("row"))
+             .when(F.col("field_count") == expected_fields, F.lit("row"))
              .otherwise(F.lit("reject")))
     return joined.withColumn("kind", kind)
 
@@ -87,11 +84,11 @@ def colour_flag(colour: Column) -> Column:
 
 
 def parsed_rows(lines: DataFrame, columns: list[str], expected_fields: int = 12) -> DataFrame:
-    """Sample rows: lines with ``expected_fields`` fields, each field under its header's name.
+    """Sample rows: lines of white and red files with ``expected_fields`` fields, each under its header's name.
 
     Fields stay text exactly as written; an empty field is null. A column the header lacks is null.
     """
-    c = classified_lines(lines, expected_fields).where(F.col("kind") == "row")
+    c = classified_lines(lines, expected_fields).where((F.col("kind") == "row") & colour_flag(F.col("colour")).isNotNull())
     fields = F.transform(F.split(F.col("text"), SEPARATOR, -1), lambda f: F.when(f != "", f))
     c = c.withColumn("_fields", fields)
 
@@ -102,9 +99,17 @@ def parsed_rows(lines: DataFrame, columns: list[str], expected_fields: int = 12)
                     *[by_name(n).alias(n) for n in columns])
 
 
+def _set_aside(classified: DataFrame) -> DataFrame:
+    return classified.select("file_name", "line_no", F.col("field_count").cast("int").alias("field_count"),
+                             F.col("text").alias("line"))
+
+
 def rejected_lines(lines: DataFrame, expected_fields: int = 12) -> DataFrame:
-    """Lines that are neither blank, header nor a row of ``expected_fields`` fields and a known colour."""
-    c = classified_lines(lines, expected_fields).where(F.col("kind") == "reject")
-    return c.select("file_name", "line_no", F.col("field_count").cast("int").alias("field_count"),
-                    F.col("text").alias("line"))
+    """Lines that are neither blank, header nor a row of ``expected_fields`` fields."""
+    return _set_aside(classified_lines(lines, expected_fields).where(F.col("kind") == "reject"))
+
 
+def quarantined_lines(lines: DataFrame, expected_fields: int = 12) -> DataFrame:
+    """Lines that no sample table takes: rejected ones, and rows of files that are neither white nor red."""
+    no_table = (F.col("kind") == "row") & colour_flag(F.col("colour")).isNull()
+    return _set_aside(classified_lines(lines, expected_fields).where((F.col("kind") == "reject") | no_table))

@@ -42,12 +42,27 @@ class _Files:
         fs.mkdirs(self._path(dst).getParent())
         return bool(fs.rename(self._path(src), self._path(dst)))
 
+    def names(self, p: str) -> list[str]:
+        """What a folder holds; nothing if there is none."""
+        return [x.getPath().getName() for x in self.fs(p).listStatus(self._path(p))] if self.exists(p) else []
+
     def mkdirs(self, p: str) -> None:
         self.fs(p).mkdirs(self._path(p))
 
     def remove(self, p: str) -> None:
         self.fs(p).delete(self._path(p), True)
 
+    def write_text(self, p: str, text: str) -> None:
+        """Write a small file whole: it is only there under its name once all is written."""
+        part = f"{p}.{uuid.uuid4().hex}.part"
+        stream = self.fs(part).create(self._path(part))
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        if not self.rename(part, p):
+            raise RuntimeError(f"could not write {p}")
+
     def read_text(self, p: str) -> str:
         stream = self.fs(p).open(self._path(p))
         try:
@@ -139,6 +154,24 @@ class SplitBatchCommitter:
             raise RuntimeError(f"injected failure after committing batch {batch_id}")
 
 
+class PinnedVersions:
+    """Which model version scores each micro-batch of a stream.
+
+    A batch's version is looked up once and written down in the stream's checkpoint folder before anything is scored,
+    so a batch that is tried again keeps its version, whatever has been released since.
+    """
+
+    def __init__(self, checkpoint: str, current: Callable[[], int]):
+        self.folder = f"{checkpoint.rstrip('/')}/model_versions"
+        self.current = current
+
+    def of(self, spark: SparkSession, batch_id: int) -> int:
+        files, path = _Files(spark), f"{self.folder}/{batch_id}"
+        if not files.exists(path):
+            files.write_text(path, str(self.current()))
+        return int(files.read_text(path))
+
+
 def read_committed(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """All committed batches of a table; ``batch_id`` comes from the folder names."""
     reader = spark.read.option("basePath", table_path)

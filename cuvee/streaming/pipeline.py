@@ -8,6 +8,8 @@ executors (JSON parse, ``CASE`` trees, no Python, no shuffle); the driver only c
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cuvee.functions.keys import key_bytes, random_event_key, stable_event_key
 from cuvee.functions.messages import bytes_to_text, decode_readings, encode_record, format_instant
 from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
+from cuvee.models.serving import ServedModel, ServingAlias
 from cuvee.operators.columns import prediction_label
 from cuvee.plans.messages import DECODED_CTE
 from cuvee.schema import MEASUREMENTS, SCORED_SCHEMA
 from cuvee.session import new_workspace, prepare_for_decoding, use_utc
 from cuvee.sources.tables import read_table
 from cuvee.sources.topics import RECORD_SCHEMA, FileTopic, KafkaTopic, table_path_pattern, table_topic
-from cuvee.streaming.commit import SplitBatchCommitter, read_committed
+from cuvee.streaming.commit import PinnedVersions, SplitBatchCommitter, read_committed
 
 Topic = FileTopic | KafkaTopic
 
@@ -93,27 +96,48 @@ def publish_stable_keys(spark: SparkSession, tables_dir: str, at: dt.datetime |
 
 # ---------------------------------------------------------------------------------------------
 # Query 1: topic -> scored table (+ rejects).
-def outcome_rows(scored: DataFrame) -> DataFrame:
+def outcome_rows(scored: DataFrame, *more: str) -> DataFrame:
     """Scored and rejected records in one frame, told apart by ``outcome`` ('scored' / 'rejected').
 
-    Rejected rows carry their value text and reason; scored rows carry numbers and the prediction.
+    Rejected rows carry their value text and reason; scored rows carry numbers and the prediction. Columns named in
+    ``more`` are kept too.
     """
     rejected = ~F.col("accepted")
     return scored.select(
         F.when(F.col("accepted"), F.lit("scored")).otherwise(F.lit("rejected")).alias("outcome"),
         "partition", "offset", bytes_to_text("key").alias("key"), *MEASUREMENTS, "is_red", "good_quality_prediction",
-        F.when(rejected, bytes_to_text("value")).alias("value"), "reason")
+        F.when(rejected, bytes_to_text("value")).alias("value"), "reason", *more)
+
+
+def score_batches(serving: ServingAlias, commit: Callable[[DataFrame, int], None],
+                  checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` target that scores topic records with the version the alias points to when a batch begins.
+
+    A new release takes over at the next micro-batch without a restart. Every row names its version; readings that lack
+    a number are not called good.
+    """
+    versions, load = PinnedVersions(checkpoint, serving.version), cache(serving.load)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        model: ServedModel = load(versions.of(batch.sparkSession, batch_id))
+        scored = model.score(decode_readings(batch, "value")).withColumns({
+            "good_quality_prediction": F.when(F.col("accepted"), prediction_label(F.col("prediction"))),
+            "version": F.lit(model.version).cast("int")})
+        commit(outcome_rows(scored, "version"), batch_id)
+
+    return score
 
 
 def start_topic_to_table(spark: SparkSession, source: Topic, scored_path: str, rejects_path: str,
-                         checkpoint: str, model: TreeEnsemble = FROZEN_WINE_MODEL,
+                         checkpoint: str, model: TreeEnsemble | ServingAlias = FROZEN_WINE_MODEL,
                          max_per_trigger: int | None = None, fail_after_batch: int | None = None,
                          query_name: str = "score_topic_to_table") -> StreamingQuery:
     """Start the first query: decode and score every record, commit each micro-batch once.
 
     Each batch is written a single time and split into the scored table and ``rejects_path`` (records
     that failed to decode, with their reason). The query processes what is available and stops; rerun
-    it with the same checkpoint to pick up only new input.
+    it with the same checkpoint to pick up only new input. With a serving alias as ``model``, each batch is
+    scored by the registered version it points to, and scored rows have a ``version``.
     """
     prepare_for_decoding(spark)
     if isinstance(source, KafkaTopic):
@@ -122,8 +146,11 @@ def start_topic_to_table(spark: SparkSession, source: Topic, scored_path: str, r
         stream = source.read_stream(spark, max_files_per_trigger=max_per_trigger)
     committer = SplitBatchCommitter("outcome", {"scored": scored_path, "rejected": rejects_path}, checkpoint,
                                     fail_after_batch)
-    return (outcome_rows(score_readings(stream, model)).writeStream.queryName(query_name)
-            .option("checkpointLocation", checkpoint).foreachBatch(committer)
+    if isinstance(model, ServingAlias):
+        rows, write = stream, score_batches(model, committer, checkpoint)
+    else:
+        rows, write = outcome_rows(score_readings(stream, model)), committer
+    return (rows.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())
 
 
@@ -131,6 +158,15 @@ def read_scored(spark: SparkSession, scored_path: str) -> DataFrame:
     return read_committed(spark, scored_path, SCORED_TABLE_SCHEMA).drop("query_id")
 
 
+def score_topic_by_alias(spark: SparkSession, source: Topic, serving: ServingAlias, workspace: str,
+                         max_per_trigger: int | None = None) -> DataFrame:
+    """Stream a topic into a scored table with the registered model that an alias names; all rows scored so far."""
+    start_topic_to_table(spark, source, f"{workspace}/scored", f"{workspace}/rejects",
+                         f"{workspace}/checkpoints/topic_to_table", serving, max_per_trigger).awaitTermination()
+    scored = T.StructType([*SCORED_TABLE_SCHEMA.fields, T.StructField("version", T.IntegerType())])
+    return read_committed(spark, f"{workspace}/scored", scored).select(*SCORED_COLUMNS, "batch_id", "version")
+
+
 def score_topic_to_table(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the reading topic from its earliest record into the scored table, batch by batch."""
@@ -196,7 +232,7 @@ def decode_target(records: DataFrame) -> DataFrame:
 
 
 def run_scoring_pipeline(spark: SparkSession, source: Topic, workspace: str, at: dt.datetime | None = None,
-                         model: TreeEnsemble = FROZEN_WINE_MODEL, max_per_trigger: int | None = None,
+                         model: TreeEnsemble | ServingAlias = FROZEN_WINE_MODEL, max_per_trigger: int | None = None,
                          fail_after_batch: int | None = None) -> dict[str, str]:
     """Run both queries over what is available: topic to scored table, then scored table to topic."""
     paths = {"scored": f"{workspace}/scored", "rejects": f"{workspace}/rejects", "target": f"{workspace}/target",

@@ -1,7 +1,7 @@
-"""Streaming aggregates of the reading topic: redelivery filtering and hourly scoring counts.
+"""Streaming results of the reading topic: current readings, redelivery filtering and hourly scoring counts.
 
-Each micro-batch is reduced to partial results that can be merged in any order, committed once and merged
-when they are read. The streams keep no state, so no message can come too late to count.
+Each micro-batch is reduced to partial results that can be merged in any order: into the parts of a stored table they
+belong to, or when they are read. The streams keep no state of their own, so no message can come too late to count.
 """
 
 from __future__ import annotations
@@ -9,60 +9,70 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cuvee.functions.messages import bytes_to_text
+from cuvee.functions.messages import bytes_to_text, decode_readings
 from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
 from cuvee.plans.messages import DECODED_CTE
+from cuvee.schema import FEATURES
 from cuvee.session import new_workspace, prepare_for_decoding
 from cuvee.sources.topics import DEFAULT_FILES_PER_TRIGGER, FileTopic, table_topic
 from cuvee.streaming.commit import BatchCommitter, query_id_of, read_committed
+from cuvee.streaming.parts import PartTable, keep_updated
 from cuvee.streaming.pipeline import score_readings
 
-def _seconds(window: dt.timedelta) -> str:
-    return f"{int(window.total_seconds() * 1_000_000)} microseconds"
+
+def _micros(window: dt.timedelta) -> int:
+    return window // dt.timedelta(microseconds=1)
+
+
+COPY_WINDOWS_SCHEMA = T.StructType([
+    T.StructField("window", T.LongType()), T.StructField("copy", T.BinaryType()),
+    T.StructField("first", T.StructType([
+        T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()), T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])),
+    T.StructField("last", T.TimestampType()), T.StructField("kept", T.BooleanType())])
+
+#: Windows that are stored together.
+PART_WINDOWS = 24
 
 
 def copy_windows(records: DataFrame, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Per copy group and tumbling window of width ``window``: first copy, last time and count.
+    """Per group of copies and tumbling window of width ``window``: the first copy and the last copy's time.
 
-    Copies have byte-equal key and value. A message with a null value is a group of its own. This is
-    one aggregation, combined map-side, so a group redelivered without end costs one row per window.
+    Copies have byte-equal key and value and share a 128-bit hash, ``copy``. A message with a null value is a group of
+    its own. A group redelivered without end costs one row per window.
     """
-    solo = F.when(F.col("value").isNull(), F.struct("partition", "offset"))
-    return records.withColumn("_solo", solo).groupBy("key", "value", "_solo", F.window("timestamp", _seconds(window)).alias("w")).agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
-        F.max("timestamp").alias("last"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    def mark(text: str) -> Column:
+        return F.lit(text).cast("binary")
+
+    size = F.octet_length("key").cast("string").cast("binary")
+    content = F.concat(F.coalesce(F.concat(size, mark(":"), F.col("key")), mark("none:")), F.col("value"))
+    place = F.concat_ws("/", F.lit("empty"), "partition", "offset").cast("binary")
+    number = F.expr(f"unix_micros(timestamp) div {_micros(window)}")
+    return (records.groupBy(number.alias("window"), F.unhex(F.md5(F.coalesce(content, place))).alias("copy"))
+            .agg(F.min(F.struct("timestamp", "partition", "offset", "key", "value")).alias("first"),
+                 F.max("timestamp").alias("last"))
+            .withColumns({"kept": F.lit(None).cast("boolean"), "part": F.expr(f"window div {PART_WINDOWS}")}))
 
 
-def kept_copies(windows: DataFrame, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Messages that no earlier copy (kept or dropped) precedes by at most ``window``.
+def mark_kept(windows: DataFrame, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Windows merged, with the first copies ``kept`` that no earlier copy precedes by at most ``window``.
 
     Inside one window every later copy is less than ``window`` after the first, so only the first can
     be kept; it is kept when the previous window's last copy is more than ``window`` older. Windows
-    further back are always too old. One equi-join to the previous window decides it exactly.
+    further back are always too old. A copy once dropped stays so, whatever comes late, so its key and value are let go.
     """
-    w_us = int(window.total_seconds() * 1_000_000)
-    cur = windows.select("key", "value", "_solo", F.col("w.start").alias("start"), "first")
-    prev = windows.select(F.col("key").alias("p_key"), F.col("value").alias("p_value"),
-                          F.col("_solo").alias("p_solo"), F.col("w.start").alias("p_start"), F.col("last").alias("p_last"))
-    cond = (cur["key"].eqNullSafe(prev["p_key"]) & cur["value"].eqNullSafe(prev["p_value"])
-            & cur["_solo"].eqNullSafe(prev["p_solo"])
-            & (F.unix_micros(prev["p_start"]) == F.unix_micros(cur["start"]) - F.lit(w_us)))
-    joined = cur.join(prev, cond, "left")
-    gap = F.unix_micros(F.col("first.timestamp")) - F.unix_micros(F.col("p_last"))
-    keep = F.col("value").isNull() | F.col("p_last").isNull() | (gap > F.lit(w_us))
-    return joined.where(keep).select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-                                     "key", "value", F.col("first.timestamp").alias("timestamp"))
-
-
-def merge_windows(parts: DataFrame) -> DataFrame:
-    """Window aggregates of all micro-batches, merged per copy group and window."""
-    return parts.groupBy("key", "value", "_solo", "w").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies"))
+    merged = windows.groupBy("part", "window", "copy").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = merged.select((F.col("window") + 1).alias("window"), "copy", F.col("last").alias("before"))
+    gap = F.unix_micros("first.timestamp") - F.unix_micros("before")
+    kept = F.coalesce(gap > _micros(window), F.lit(True))
+    first = F.struct("first.timestamp", "first.partition", "first.offset",
+                     *(F.when(kept, F.col(f"first.{c}")).alias(c) for c in ("key", "value")))
+    return merged.join(before, ["window", "copy"], "left").select(
+        "window", "copy", first.alias("first"), "last", kept.alias("kept"), "part")
 
 
 def run_partial_aggregation(spark: SparkSession, source: FileTopic, folder: str, name: str,
@@ -85,14 +95,50 @@ def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str, window: dt.
                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the reading topic and keep each message unless a copy came at most ``window`` before it.
 
-    What is kept of the past is one row per copy group and window of that width and micro-batch; messages
-    may arrive in any order.
+    A micro-batch reads and rewrites only what is stored of the times around its own messages. Messages may arrive in any
+    order: a late one can take the place of a kept one.
     """
-    parts = run_partial_aggregation(
-        spark, source or table_topic(tables_dir, "source_messages"), workspace or new_workspace(spark, "stream"),
-        "copy_windows", lambda batch: copy_windows(batch, window), max_files_per_trigger)
-    return kept_copies(merge_windows(parts), window).select(
-        "partition", "offset", bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"), "timestamp")
+    folder = workspace or new_workspace(spark, "stream")
+    table = PartTable(spark, f"{folder}/copy_windows", COPY_WINDOWS_SCHEMA)
+    keep_updated(table, source or table_topic(tables_dir, "source_messages"), f"{folder}/checkpoints/copy_windows",
+                 lambda batch: copy_windows(batch, window), lambda rows: mark_kept(rows, window), reach=1,
+                 max_files_per_trigger=max_files_per_trigger)
+    return table.read().where("kept").select(
+        "first.partition", "first.offset", bytes_to_text("first.key").alias("key"),
+        bytes_to_text("first.value").alias("value"), "first.timestamp")
+
+
+LATEST_SCHEMA = T.StructType(
+    [T.StructField("key", T.BinaryType()), T.StructField("processingTime", T.TimestampType()),
+     T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+     T.StructField("offset", T.LongType()), *(T.StructField(f, T.DoubleType()) for f in FEATURES)])
+
+
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Each key's reading that was measured last; of those measured at once, the one that came last."""
+    rest = [f.name for f in LATEST_SCHEMA if f.name != "key"]
+    return readings.groupBy("part", "key").agg(F.max(F.struct(*rest)).alias("newest")).select("key", "newest.*", "part")
+
+
+def latest_reading_per_sample(spark: SparkSession, tables_dir: str, n_parts: int = 64, workspace: str | None = None,
+                              source: FileTopic | None = None,
+                              max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Every sample's current measurements, updated in place as readings arrive; late ones never replace newer ones.
+
+    Samples are dealt to ``n_parts`` parts by key, and a micro-batch rewrites only those it has readings for. Choose so many
+    that a part fits a few files; the number is fixed once the table exists.
+    """
+    prepare_for_decoding(spark)
+    folder = workspace or new_workspace(spark, "stream")
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        read = decode_readings(batch, "value").where("accepted and key is not null and processingTime is not null")
+        return newest_readings(read.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(n_parts))))
+
+    table = PartTable(spark, f"{folder}/latest", LATEST_SCHEMA)
+    keep_updated(table, source or table_topic(tables_dir, "source_messages"), f"{folder}/checkpoints/latest",
+                 reduce, newest_readings, max_files_per_trigger=max_files_per_trigger)
+    return table.read().drop("timestamp", "part")
 
 
 def hourly_yes_counts(records: DataFrame, model: TreeEnsemble = FROZEN_WINE_MODEL) -> DataFrame:
@@ -123,6 +169,13 @@ SELECT partition, "offset", CASE WHEN key IS NOT NULL THEN decode(key) END AS ke
 FROM o WHERE value IS NULL OR prev IS NULL OR timestamp - prev > INTERVAL 1 HOUR
 """
 
+LATEST_READING_PER_SAMPLE_SQL = f"""
+WITH {DECODED_CTE.strip()}
+SELECT key, processingTime, partition, "offset", {", ".join(FEATURES)}
+FROM d WHERE accepted AND key IS NOT NULL AND processingTime IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY processingTime DESC, timestamp DESC, partition DESC, "offset" DESC) = 1
+"""
+
 STREAM_HOURLY_YES_RATE_SQL = f"""
 WITH {DECODED_CTE.strip()},
 f AS (SELECT *, CASE WHEN alcohol IS NULL OR volatile_acidity IS NULL OR sulphates IS NULL THEN NULL ELSE

@@ -39,8 +39,10 @@ def test_colliding_header_names_fail(spark):
 
 def test_rows_of_unknown_colours_are_quarantined(spark):
     # a made-up file of a third colour
-    lines = _lines(spark, "landing/rose/x.csv", [HEADER, ROW, ROW])
-    assert landing.parsed_rows(lines, SAMPLE_COLUMNS).count() == 0 and landing.rejected_lines(lines).count() == 2
+    lines = _lines(spark, "landing/rose/x.csv", [HEADER, ROW, ROW, "1;2"])
+    assert [r.kind for r in landing.classified_lines(lines).orderBy("line_no").collect()] == ["row", "row", "reject"]
+    assert landing.parsed_rows(lines, SAMPLE_COLUMNS).count() == 0
+    assert landing.rejected_lines(lines).count() == 1 and landing.quarantined_lines(lines).count() == 3
 
 
 def test_tables_of_an_earlier_load_stay_readable(spark, small_dir, tmp_path):

@@ -190,6 +190,7 @@ def test_order_of_arrival_changes_no_aggregate(spark, small_dir):
     from oracle import assert_matches_sql
     topic_dir, _ = _stage_topic(spark, small_dir, [[6, 7], [3, 4, 5], [0, 1, 2]])
     for job, sql in ((stateful.stream_dedupe_redeliveries, stateful.STREAM_DEDUPE_REDELIVERIES_SQL),
+                     (stateful.latest_reading_per_sample, stateful.LATEST_READING_PER_SAMPLE_SQL),
                      (stateful.stream_hourly_yes_rate, stateful.STREAM_HOURLY_YES_RATE_SQL)):
         out = job(spark, small_dir, workspace=tempfile.mkdtemp(prefix="ws-"), source=FileTopic(topic_dir),
                   max_files_per_trigger=1)
@@ -234,3 +235,47 @@ def test_redelivery_filter_chains_through_dropped_copies(spark):
                                                source=FileTopic(folder))
     got = sorted((r.partition, r.offset) for r in kept.collect())
     assert got == [(0, 0), (0, 4), (1, 0), (1, 1)]
+
+
+def test_updates_rewrite_only_the_parts_they_touch(spark, tmp_path):
+    from pyspark.sql import types as T
+    from cuvee.streaming.parts import PartTable
+    table = PartTable(spark, str(tmp_path / "table"), T.StructType([T.StructField("n", T.LongType())]))
+
+    def add(rows, batch_id, query="q", reach=0):
+        new = spark.createDataFrame(rows, "n long, part long")
+        table.update(new, lambda x: x.groupBy("part").agg(F.sum("n").alias("n")), query, batch_id, reach)
+        return {r.part: r.n for r in table.read().collect()}
+
+    assert add([(1, 0), (2, 1), (3, 7)], 0) == {0: 1, 1: 2, 7: 3}
+    before = table.snapshot()["parts"]
+    assert add([(10, 1)], 1) == {0: 1, 1: 12, 7: 3}
+    after = table.snapshot()["parts"]
+    assert [p for p in after if after[p] != before[p]] == ["1"]
+    assert add([(10, 1)], 1) == {0: 1, 1: 12, 7: 3}  # tried again
+    assert add([(5, 0)], 0, query="another checkpoint") == {0: 6, 1: 12, 7: 3}
+    assert add([], 2) == {0: 6, 1: 12, 7: 3}
+    assert {r.part for r in table.read([0, 7]).collect()} == {0, 7}
+
+
+def test_redelivery_filter_looks_only_at_times_around_new_messages(spark, tmp_path):
+    from cuvee.schema import TOPIC_SCHEMA
+    from cuvee.streaming import stateful
+    from cuvee.streaming.parts import PartTable
+    topic, ws = str(tmp_path / "topic"), str(tmp_path / "ws")
+
+    def arrive(*days_and_minutes):  # made-up copies of one record
+        rows = [(b"k", b"v", "t", 0, 10_000 * d + m, dt.datetime(2026, 3, 1 + d) + dt.timedelta(minutes=m), 0) for d, m in days_and_minutes]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        kept = stateful.stream_dedupe_redeliveries(spark, "", workspace=ws, source=FileTopic(topic))
+        return sorted(r.offset for r in kept.collect())
+
+    table = PartTable(spark, f"{ws}/copy_windows", stateful.COPY_WINDOWS_SCHEMA)
+    assert arrive((0, 100), (9, 100)) == [100, 90_100]
+    first = table.snapshot()["parts"]
+    assert arrive((9, 150), (9, 300)) == [100, 90_100, 90_300]
+    second = table.snapshot()["parts"]
+    assert len(first) == len(second) == 2 and sum(second[p] == first[p] for p in first) == 1
+    assert arrive((9, 50)) == [100, 90_050, 90_300]  # comes late and takes the place of the one after it
+    dropped = [r for r in table.read().collect() if not r.kept]
+    assert dropped and all(r.first.key is None and r.first.value is None for r in dropped)
