@@ -64,8 +64,3 @@ def number_from_text(c: Column | str) -> Column:
 def nan_to_null(c: Column | str) -> Column:
     c = _col(c)
     return F.when(~F.isnan(c), c)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as double, null when den is 0 or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

@@ -7,8 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.functions.numbers import measurement_number
-
 
 def normalized_name(name: str) -> str:
     """Each space becomes ``_``; case is kept, so ``pH`` stays ``pH``."""
@@ -36,10 +34,6 @@ def tag_source(df: DataFrame, name: str, value: float) -> DataFrame:
     return df.withColumn(name, F.lit(float(value)).cast("double"))
 
 
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
-
-
 def union_sources(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, keeping duplicates; missing columns become null."""
     out = frames[0]
@@ -60,20 +54,6 @@ def stored_prediction(c: Column | str = "good_quality_prediction") -> Column:
     return F.when(c == "yes", F.lit(True)).when(c == "no", F.lit(False))
 
 
-def cast_features(df: DataFrame, columns: list[str], complete_col: str | None = None) -> DataFrame:
-    """Replace text measurements by numbers (unreadable text becomes null).
-
-    With ``complete_col`` a boolean is added that is true iff every listed column has a number.
-    """
-    out = df.withColumns({c: measurement_number(c) for c in columns})
-    if complete_col:
-        complete = F.lit(True)
-        for c in columns:
-            complete = complete & F.col(c).isNotNull()
-        out = out.withColumn(complete_col, complete)
-    return out
-
-
 def struct_flatten(df: DataFrame, struct_col: str, keep: list[str] | None = None) -> DataFrame:
     """Lift a struct's fields to top-level columns and drop the envelope; ``keep`` columns stay."""
     return df.select(*(keep or []), f"{struct_col}.*")

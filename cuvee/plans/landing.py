@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuvee.schema import MEASUREMENTS
 from cuvee.session import new_workspace
 from cuvee.sources import landing
-from cuvee.sources.tables import ensure_namespace, read_table, table_replace
+from cuvee.sources.tables import ensure_namespace, read_table, table_overwrite, table_replace
 
 LANDING_TABLE = "landing_csv_lines"
 SAMPLE_COLUMNS = MEASUREMENTS + ["quality"]
@@ -70,8 +70,8 @@ def load_sample_tables(rows: DataFrame, rejects: DataFrame, namespace: str, loca
     table_replace(rows.where(F.col("is_red") == 0.0), names["white_wine"], f"{folder}/white_wine")
     table_replace(rows.where(F.col("is_red") == 1.0), names["red_wine"], f"{folder}/red_wine")
     white = spark.read.table(names["white_wine"])
-    table_replace(white.drop("quality").withColumn("is_red", F.lit(0.0)), names["model_inference_test"],
-                  f"{folder}/model_inference_test")
+    table_overwrite(white.drop("quality").withColumn("is_red", F.lit(0.0)), names["model_inference_test"],
+                    f"{folder}/model_inference_test")
     table_replace(rejects, names["landing_rejects"], f"{folder}/landing_rejects")
     return names
 

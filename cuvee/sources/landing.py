@@ -83,20 +83,20 @@ def colour_flag(colour: Column) -> Column:
     return F.when(colour == "red", F.lit(1.0)).when(colour == "white", F.lit(0.0))
 
 
-def parsed_rows(lines: DataFrame, columns: list[str], expected_fields: int = 12) -> DataFrame:
-    """Sample rows: lines of white and red files with ``expected_fields`` fields, each under its header's name.
+def named_fields(columns: list[str]) -> list[Column]:
+    """A classified line's fields under its header's names, as text exactly as written.
 
-    Fields stay text exactly as written; an empty field is null. A column the header lacks is null.
+    An empty field is null, and so is a column that the header lacks.
     """
-    c = classified_lines(lines, expected_fields).where((F.col("kind") == "row") & colour_flag(F.col("colour")).isNotNull())
     fields = F.transform(F.split(F.col("text"), SEPARATOR, -1), lambda f: F.when(f != "", f))
-    c = c.withColumn("_fields", fields)
+    return [F.get(fields, F.array_position(F.col("column_names"), n).cast("int") - 1).alias(n) for n in columns]
 
-    def by_name(n: str) -> Column:
-        return F.get(F.col("_fields"), F.array_position(F.col("column_names"), n).cast("int") - 1)
 
-    return c.select("file_name", "line_no", colour_flag(F.col("colour")).alias("is_red"),
-                    *[by_name(n).alias(n) for n in columns])
+def parsed_rows(lines: DataFrame, columns: list[str], expected_fields: int = 12) -> DataFrame:
+    """Sample rows: lines of white and red files with ``expected_fields`` fields, each under its header's name."""
+    is_red = colour_flag(F.col("colour"))
+    rows = classified_lines(lines, expected_fields).where((F.col("kind") == "row") & is_red.isNotNull())
+    return rows.select("file_name", "line_no", is_red.alias("is_red"), *named_fields(columns))
 
 
 def _set_aside(classified: DataFrame) -> DataFrame:

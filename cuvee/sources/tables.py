@@ -15,16 +15,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by ``schema.table`` name."""
-    return spark.read.table(name)
-
-
-def table_stream_scan(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table as a stream: its existing rows first, then whatever is appended."""
-    return spark.readStream.table(name)
-
-
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if missing, placing its tables under ``location``."""
     where = f" LOCATION '{location}'" if location else ""
@@ -41,15 +31,7 @@ def table_replace(df: DataFrame, name: str, path: str | None = None, fmt: str =
     (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
-def table_overwrite(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Replace a table's rows (the table is created on first use)."""
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
-
-
-def table_append(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Add rows, creating the table on first use."""
-    df.write.format(fmt).mode("append").saveAsTable(name)
-
-
-def path_append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def table_overwrite(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
+    """Replace a table's rows, at ``path`` if one is given; the table is created on first use."""
+    writer = df.write.format(fmt).mode("overwrite")
+    (writer.option("path", path) if path else writer).saveAsTable(name)

@@ -121,7 +121,7 @@ def score_batches(serving: ServingAlias, commit: Callable[[DataFrame, int], None
     def score(batch: DataFrame, batch_id: int) -> None:
         model: ServedModel = load(versions.of(batch.sparkSession, batch_id))
         scored = model.score(decode_readings(batch, "value")).withColumns({
-            "good_quality_prediction": F.when(F.col("accepted"), prediction_label(F.col("prediction"))),
+            "good_quality_prediction": F.when(F.col("accepted"), prediction_label(F.coalesce("prediction", F.lit(False)))),
             "version": F.lit(model.version).cast("int")})
         commit(outcome_rows(scored, "version"), batch_id)
 

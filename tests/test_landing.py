@@ -50,3 +50,43 @@ def test_tables_of_an_earlier_load_stay_readable(spark, small_dir, tmp_path):
     first = prepare_sample_tables(spark, small_dir, location=str(tmp_path / "a"))
     second = prepare_sample_tables(spark, small_dir, location=str(tmp_path / "b"))
     assert first.count() == second.count() > 0
+
+
+def _land(folder, name, text):
+    path = folder / "files" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def test_files_are_taken_once_as_they_land(spark, tmp_path):
+    from cuvee.streaming.landing import ingest_landing_files
+    # made-up files: another order of columns, CRLF endings, bad lines, a third colour, a name given twice
+    swapped = ";".join(HEADER.split(";")[::-1])
+    _land(tmp_path, "landing/white/a b+c%.csv", f"﻿{HEADER}\r\n{ROW}\r\n\r\n1;2\r\n﻿{HEADER}\r\n{ROW}\r\n")
+    _land(tmp_path, "landing/rose/x.csv", f"{HEADER}\n{ROW}\n")
+    run = [spark, str(tmp_path / "files"), str(tmp_path / "ws")]
+    samples, quarantine = ingest_landing_files(*run)
+    assert [(r.file_name, r.is_red, r.fixed_acidity, r.quality) for r in samples.collect()] == 2 * [
+        ("landing/white/a b+c%.csv", 0.0, "7.0", "6")]
+    assert {(r.file_name, r.field_count, r.line) for r in quarantine.collect()} == {
+        ("landing/white/a b+c%.csv", 2, "1;2"), ("landing/rose/x.csv", 12, ROW)}
+    _land(tmp_path, "landing/red/y.csv", f"{swapped}\n{ROW.replace('0.27', '')}")
+    _land(tmp_path, "landing/red/z.csv", f"{HEADER.replace('density', 'alcohol')}\n{ROW}\n")
+    _land(tmp_path, "landing/red/empty.csv", "")
+    for _ in range(2):
+        samples, quarantine = ingest_landing_files(*run)
+        late = samples.where("is_red = 1").collect()
+        assert samples.count() == 3 and [(r.quality, r.alcohol, r.fixed_acidity) for r in late] == [("7.0", None, "6")]
+        assert quarantine.count() == 3
+
+
+def test_the_header_counts_for_all_pieces_of_a_large_file(spark, tmp_path):
+    from cuvee.streaming.landing import ingest_landing_files
+    rows = [ROW.replace("7.0", f"{i}.5") for i in range(4000)]
+    _land(tmp_path, "landing/red/large.csv", "\n".join([HEADER, *rows]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        samples, _ = ingest_landing_files(spark, str(tmp_path / "files"), str(tmp_path / "ws"))
+        assert sorted(float(r.fixed_acidity) for r in samples.collect()) == [i + 0.5 for i in range(4000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
