@@ -8,6 +8,8 @@ boosted-tree form ``1 / (1 + exp(-2 * margin))`` and the class is ``margin > 0``
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 from typing import Union
 
 from pyspark.sql import Column, DataFrame
@@ -59,12 +61,12 @@ class TreeEnsemble:
             _features(tree, out)
         return sorted(out)
 
+    def tree_margins(self) -> list[Column]:
+        """What each tree adds to the margin."""
+        return [F.lit(float(weight)) * _compile(tree) for weight, tree in self.trees]
+
     def margin(self) -> Column:
-        total = None
-        for weight, tree in self.trees:
-            term = F.lit(float(weight)) * _compile(tree)
-            total = term if total is None else total + term
-        return total.cast("double")
+        return reduce(add, self.tree_margins()).cast("double")
 
     def probability(self, margin: Column | None = None) -> Column:
         m = self.margin() if margin is None else margin

@@ -3,19 +3,24 @@
 Versions are numbered per name as integers from 1; the next number is ``1 + max`` over the name's
 existing versions read as integers (``10`` beats ``9``). Aliases are an append-only log of SET and
 DELETE events; an alias's target is its newest event (by ``set_at``, then ``event_id``) when that event
-is a SET. The tables assume one writer at a time: Parquet has no transactions.
+is a SET. Versions may be registered by several writers at once: each claims its numbers by creating files that must
+not exist yet, and writes to a folder of its own. Alias events assume one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuvee.functions.numbers import INTEGER_PATTERN, trimmed
 from cuvee.schema import MODEL_ALIASES_SCHEMA, MODEL_VERSIONS_SCHEMA
+from cuvee.sources.files import Files
 
 
 def version_number(c: Column | str = "version") -> Column:
@@ -90,33 +95,43 @@ class ModelRegistry:
             .write.mode("errorifexists").parquet(reg.aliases_path)
         return reg
 
-    def _staging(self, kind: str) -> str:
-        return f"{self.root}/_staged/{kind}-{uuid.uuid4().hex}"
-
     def versions(self) -> DataFrame:
-        return self.spark.read.schema(MODEL_VERSIONS_SCHEMA).parquet(self.versions_path)
+        return self._read(self.versions_path, MODEL_VERSIONS_SCHEMA)
 
     def aliases(self) -> DataFrame:
-        return self.spark.read.schema(MODEL_ALIASES_SCHEMA).parquet(self.aliases_path)
+        return self._read(self.aliases_path, MODEL_ALIASES_SCHEMA)
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+    def _append(self, rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+        """Write rows to a folder of their own below the table, and read them back."""
+        own = f"{path}/added-{uuid.uuid4().hex}"
+        rows.write.parquet(own)
+        return self.spark.read.schema(schema).parquet(own)
+
+    def _claim_versions(self, name: str, first: int, n: int) -> list[int]:
+        """``n`` free version numbers from ``first`` on; a number that another writer has taken is passed over."""
+        files, folder = Files(self.spark), f"{self.root}/_claimed/{hashlib.sha256(name.encode()).hexdigest()}"
+        free = (version for version in count(first) if files.claim(f"{folder}/{version}"))
+        return list(islice(free, n))
 
     def register(self, entries: DataFrame, status: str = "READY", at: dt.datetime | None = None) -> DataFrame:
         """Append the next version for each row of ``entries`` (``name``, ``run_id``, ``source``).
 
-        Returns the new version rows. Several entries for one name get consecutive versions.
+        Returns the new version rows. Several entries for one name get increasing versions, consecutive unless others
+        register the name meanwhile. A writer that dies in between leaves its numbers unused.
         """
         at = at or dt.datetime.now(dt.timezone.utc)
-        nxt = next_version_numbers(self.versions(), entries)
+        needed = next_version_numbers(self.versions(), entries).join(entries.groupBy("name").count(), "name").collect()
+        claimed = [(r["name"], place, version) for r in needed
+                   for place, version in enumerate(self._claim_versions(r["name"], r["next_version"], r["count"]), 1)]
         order = Window.partitionBy("name").orderBy("run_id", "source")
-        rows = (entries.join(nxt, "name")
-                .withColumn("_k", F.row_number().over(order) - 1)
-                .select("name", (F.col("next_version") + F.col("_k")).cast("string").alias("version"),
-                        "run_id", "source", F.lit(status).alias("status"),
-                        F.lit(at).cast("timestamp").alias("creation_time")))
-        staged_path = self._staging("versions")
-        rows.write.parquet(staged_path)
-        new = self.spark.read.schema(MODEL_VERSIONS_SCHEMA).parquet(staged_path)
-        new.write.mode("append").parquet(self.versions_path)
-        return new
+        rows = (entries.withColumn("_place", F.row_number().over(order))
+                .join(self.spark.createDataFrame(claimed, "name string, _place int, version int"), ["name", "_place"])
+                .select("name", F.col("version").cast("string").alias("version"), "run_id", "source",
+                        F.lit(status).alias("status"), F.lit(at).cast("timestamp").alias("creation_time")))
+        return self._append(rows, self.versions_path, MODEL_VERSIONS_SCHEMA)
 
     def set_aliases(self, targets: DataFrame, at: dt.datetime | None = None) -> DataFrame:
         """Append SET events for rows of ``targets`` (``name``, ``alias``, ``version``).
@@ -129,11 +144,7 @@ class ModelRegistry:
                   .withColumn("event_id", F.lit(int(top) + 1) + F.monotonically_increasing_id())
                   .select("event_id", "name", "alias", F.col("version").cast("string").alias("version"),
                           F.lit(at).cast("timestamp").alias("set_at"), F.lit("SET").alias("action")))
-        staged_path = self._staging("aliases")
-        events.write.parquet(staged_path)
-        new = self.spark.read.schema(MODEL_ALIASES_SCHEMA).parquet(staged_path)
-        new.write.mode("append").parquet(self.aliases_path)
-        return new
+        return self._append(events, self.aliases_path, MODEL_ALIASES_SCHEMA)
 
     def resolve(self, name: str, alias: str) -> int | None:
         """The version an alias points to now (one small lookup on the driver)."""

@@ -7,7 +7,9 @@ versions as integer text and aliases as an event log (``cuvee.models.registry``)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.models import registry as reg
@@ -178,6 +180,66 @@ def register_best_run(spark: SparkSession, tables_dir: str, experiment_id: int |
         "name", version_number("version").alias("version"), "run_id", "test_auc")
 
 
+def busiest_name(versions: DataFrame) -> str | None:
+    """The model name with the most versions; of several, the smallest."""
+    sizes = versions.groupBy("name").agg(F.count(version_number("version")).alias("n")).where("n > 0")
+    return sizes.agg(F.min(F.struct((-F.col("n")).alias("k"), "name"))["name"]).first()[0]
+
+
+def register_runs_in_parallel(spark: SparkSession, tables_dir: str, name: str | None = None, writers: int = 8,
+                              workspace: str | None = None) -> DataFrame:
+    """Register every experiment's best run under one name, each by a writer that does not know of the others.
+
+    The registry is a copy of the given tables under ``workspace``; up to ``writers`` register at the same time. Experiments
+    without a hold-out AUC register nothing.
+    """
+    versions = read_table(spark, tables_dir, "model_versions")
+    name, root = name or busiest_name(versions) or DEFAULT_MODEL_NAME, workspace or new_workspace(spark, "registry")
+    ModelRegistry.seeded(spark, root, versions, read_table(spark, tables_dir, "model_aliases"))
+    best = first_run(_runs(spark, tables_dir).where("test_auc is not null"), ["experiment_id"],
+                     ["run_id", "test_auc", "artifact_uri"]).collect()
+
+    def register(run: Row) -> tuple:
+        entry = spark.createDataFrame([(name, run["run_id"], run["artifact_uri"])], "name string, run_id string, source string")
+        new = ModelRegistry(spark, root).register(entry)
+        return name, run["experiment_id"], run["run_id"], run["test_auc"], int(new.first()["version"])
+
+    with ThreadPoolExecutor(writers) as pool:
+        registered = list(pool.map(register, best))
+    return spark.createDataFrame(registered, "name string, experiment_id long, run_id string, test_auc double, version int")
+
+
+def promote_challenger(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Compare each name's challenger with its champion by hold-out AUC, and make better ones the champion.
+
+    A version's AUC is that of its run. Only READY versions are promoted, as SET events appended to a copy of the alias log
+    under ``workspace``.
+    """
+    use_utc(spark)
+    versions, aliases = (read_table(spark, tables_dir, t) for t in ("model_versions", "model_aliases"))
+    judged = (versions.join(_runs(spark, tables_dir).select("run_id", "test_auc"), "run_id", "left")
+              .select("name", version_number("version").alias("version"), "status", "test_auc"))
+
+    def named_by(alias: str) -> DataFrame:
+        target = reg.alias_targets(aliases).where((F.col("alias") == alias) & F.col("version").isNotNull())
+        return target.select("name", "version").join(judged, ["name", "version"], "left").select(
+            "name", F.col("version").alias(f"{alias}_version"), F.col("test_auc").alias(f"{alias}_auc"),
+            F.col("status").alias(f"{alias}_status"))
+
+    better = F.col("challenger_auc") > F.coalesce("champion_auc", F.lit(float("-inf")))
+    other = ~F.col("challenger_version").eqNullSafe(F.col("champion_version"))
+    promote = F.coalesce((F.col("challenger_status") == "READY") & other & better, F.lit(False))
+    root = workspace or new_workspace(spark, "registry")
+    named_by("challenger").join(named_by("champion"), "name", "left").select(
+        "name", "champion_version", "challenger_version", "champion_auc", "challenger_auc",
+        promote.alias("promote")).write.parquet(f"{root}/comparison")
+    compared = spark.read.parquet(f"{root}/comparison")
+    registry = ModelRegistry.seeded(spark, root, versions, aliases)
+    registry.set_aliases(compared.where("promote").select(
+        "name", F.lit("champion").alias("alias"), F.col("challenger_version").alias("version")))
+    return compared
+
+
 def deploy_latest_version(spark: SparkSession, tables_dir: str, alias: str = SERVING_ALIAS,
                           workspace: str | None = None, name: str | None = None) -> DataFrame:
     """Point ``alias`` of every model name at its latest version; report what changed.
@@ -204,9 +266,7 @@ def deploy_latest_version(spark: SparkSession, tables_dir: str, alias: str = SER
     changes = report.where(F.col("changed") & F.col("latest_version").isNotNull()).select(
         "name", F.lit(alias).alias("alias"), F.col("latest_version").alias("version"))
     registry.set_aliases(changes)
-    if name is None:
-        sizes = versions.groupBy("name").agg(F.count(version_number("version")).alias("n")).where("n > 0")
-        name = sizes.agg(F.min(F.struct((-F.col("n")).alias("k"), "name"))["name"]).first()[0]
+    name = name or busiest_name(versions)
     if name is not None:
         test_table = tag_source(read_table(spark, tables_dir, "white_wine").drop("quality"), "is_red", 0.0)
         scored = score_by_alias(registry, test_table, name, alias, stand_in=FROZEN_WINE_MODEL)
@@ -324,6 +384,20 @@ SELECT l.name, l.latest_version, s.serving_version,
 FROM l LEFT JOIN s USING (name)
 """
 
+PROMOTE_CHALLENGER_SQL = f"""
+WITH {_CURRENT_EVENT.strip()},
+{RUN_FIELDS_CTE.strip()},
+v AS (SELECT m.name, {_VERSION_INT.format(c='m.version')} AS version, m.status, r.test_auc
+      FROM model_versions m LEFT JOIN r USING (run_id)),
+t AS (SELECT name, alias, {_VERSION_INT.format(c='version')} AS version FROM cur WHERE action = 'SET' AND version IS NOT NULL),
+n AS (SELECT t.*, v.status, v.test_auc FROM t LEFT JOIN v USING (name, version))
+SELECT a.name, b.version AS champion_version, a.version AS challenger_version, b.test_auc AS champion_auc,
+       a.test_auc AS challenger_auc,
+       coalesce(a.status = 'READY' AND a.version IS DISTINCT FROM b.version
+                AND (a.test_auc > b.test_auc OR (a.test_auc IS NOT NULL AND b.test_auc IS NULL)), false) AS promote
+FROM (SELECT * FROM n WHERE alias = 'challenger') a LEFT JOIN (SELECT * FROM n WHERE alias = 'champion') b USING (name)
+"""
+
 REGISTER_BEST_RUN_SQL = f"""
 WITH {RUN_FIELDS_CTE.strip()},
 e AS (SELECT experiment_id FROM r GROUP BY experiment_id ORDER BY count(*) DESC, experiment_id LIMIT 1),

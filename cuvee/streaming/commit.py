@@ -20,61 +20,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-class _Files:
-    """Hadoop file system calls through the session's JVM gateway."""
-
-    def __init__(self, spark: SparkSession):
-        self.jvm = spark.sparkContext._jvm
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
-
-    def fs(self, p: str):
-        return self._path(p).getFileSystem(self.conf)
-
-    def exists(self, p: str) -> bool:
-        return bool(self.fs(p).exists(self._path(p)))
-
-    def rename(self, src: str, dst: str) -> bool:
-        fs = self.fs(dst)
-        fs.mkdirs(self._path(dst).getParent())
-        return bool(fs.rename(self._path(src), self._path(dst)))
-
-    def names(self, p: str) -> list[str]:
-        """What a folder holds; nothing if there is none."""
-        return [x.getPath().getName() for x in self.fs(p).listStatus(self._path(p))] if self.exists(p) else []
-
-    def mkdirs(self, p: str) -> None:
-        self.fs(p).mkdirs(self._path(p))
-
-    def remove(self, p: str) -> None:
-        self.fs(p).delete(self._path(p), True)
-
-    def write_text(self, p: str, text: str) -> None:
-        """Write a small file whole: it is only there under its name once all is written."""
-        part = f"{p}.{uuid.uuid4().hex}.part"
-        stream = self.fs(part).create(self._path(part))
-        try:
-            stream.write(bytearray(text, "utf-8"))
-        finally:
-            stream.close()
-        if not self.rename(part, p):
-            raise RuntimeError(f"could not write {p}")
-
-    def read_text(self, p: str) -> str:
-        stream = self.fs(p).open(self._path(p))
-        try:
-            reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine() or ""
-        finally:
-            stream.close()
+from cuvee.sources.files import Files
 
 
 def query_id_of(spark: SparkSession, checkpoint: str) -> str:
     """The persistent id of the streaming query that owns ``checkpoint``."""
-    return json.loads(_Files(spark).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
+    return json.loads(Files(spark).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
 
 
 class BatchCommitter:
@@ -93,7 +44,7 @@ class BatchCommitter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = _Files(spark)
+        files = Files(spark)
         if self._query_id is None:
             self._query_id = query_id_of(spark, self.checkpoint)
         shared = len(self.outputs) > 1
@@ -133,7 +84,7 @@ class SplitBatchCommitter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = _Files(spark)
+        files = Files(spark)
         if self._query_id is None:
             self._query_id = query_id_of(spark, self.checkpoint)
         finals = {v: f"{p.rstrip('/')}/query_id={self._query_id}/batch_id={batch_id}" for v, p in self.tables.items()}
@@ -166,7 +117,7 @@ class PinnedVersions:
         self.current = current
 
     def of(self, spark: SparkSession, batch_id: int) -> int:
-        files, path = _Files(spark), f"{self.folder}/{batch_id}"
+        files, path = Files(spark), f"{self.folder}/{batch_id}"
         if not files.exists(path):
             files.write_text(path, str(self.current()))
         return int(files.read_text(path))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuvee.sources.files import Files
 from cuvee.sources.topics import FileTopic
-from cuvee.streaming.commit import _Files, query_id_of
+from cuvee.streaming.commit import query_id_of
 
 
 class PartTable:
@@ -28,7 +29,7 @@ class PartTable:
 
     def snapshot(self) -> dict:
         """The newest snapshot: its ``number``, the folder of each of its ``parts`` and each query's last batch."""
-        files, folder = _Files(self.spark), f"{self.path}/snapshots"
+        files, folder = Files(self.spark), f"{self.path}/snapshots"
         numbers = [int(name) for name in files.names(folder) if name.isdigit()]
         if not numbers:
             return {"number": -1, "parts": {}, "applied": {}}
@@ -69,7 +70,7 @@ class PartTable:
                 merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
             after = {"number": now["number"] + 1, "parts": now["parts"] | {str(p): folder for p in rewritten},
                      "applied": now["applied"] | {query_id: batch_id}}
-            _Files(self.spark).write_text(f"{self.path}/snapshots/{after['number']}", json.dumps(after))
+            Files(self.spark).write_text(f"{self.path}/snapshots/{after['number']}", json.dumps(after))
         finally:
             new.unpersist()
 
