@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.spans import SPANS, SpanRule, all_spans, describe_spans, find_spans, mask_spans, pieces
+from cuvee.llm.spans import SPANS, SpanRule, all_spans, describe_spans, find_spans, mask_spans, pieces, scan
 from cuvee.llm.texts import broadcast_if_small
 from cuvee.session import checkpoint_root
 from cuvee.sources.tables import read_table
@@ -35,8 +35,10 @@ RULES = (
 #: Identifier-like pieces of text: phone-like and long spaced numbers, and words with a digit or an at sign.
 SLOT = (r"\+[0-9][ ().0-9-]+[0-9]|[0-9](?:[ -]?[0-9]){11,}+|"
         r"(?:(?<![A-Za-z0-9._%+@/:=-])|\G)(?=[A-Za-z._%+/:=-]*+[0-9@])[A-Za-z0-9._%+@/:=-]*[A-Za-z0-9]")
-#: Words before an identifier that make up its longest pattern, and the characters they are looked for in.
-CONTEXT_WORDS, CONTEXT_CHARS = 3, 96
+#: Words before an identifier that make up its longest pattern, and how much of a word's end counts.
+CONTEXT_WORDS, WORD_CHARS = 3, 64
+#: Where so many characters hold enough words, those further back are not looked at.
+NEAR_CHARS = 96
 #: Digits that an unseen identifier has at least.
 MIN_DIGITS = 6
 #: Different trusted identifiers of one kind that a pattern must precede, its least confidence, and scoring rounds.
@@ -54,21 +56,29 @@ def _kind_of(text: Column) -> Column:
     return kind
 
 
+def _last_words(text: Column) -> Column:
+    """The last words of a text, each after a blank, and a blank if the text ends with one."""
+    near = F.right(text, F.lit(NEAR_CHARS))
+    enough = near.rlike(rf"(?:\s\S++){{{CONTEXT_WORDS},}}\s*+$")
+    words = F.split(F.regexp_replace(F.when(enough, near).otherwise(text), r"\s++", " "), " ", -1)
+    last = F.slice(words, F.greatest(F.size(words) - CONTEXT_WORDS, F.lit(1)), F.lit(CONTEXT_WORDS + 1))
+    return F.array_join(F.transform(last, lambda w: F.right(w, F.lit(WORD_CHARS))), " ")
+
+
 def _slots(text: Column) -> Column:
-    """Identifier-like pieces with the last words before them, whatever those are, and their places."""
-    def step(state: Column, piece: Column) -> Column:
+    """Identifier-like pieces with the last words before them, however far back those are, and their places."""
+    def step(state: Column, piece: Column) -> tuple[Column, Column, Column]:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        before = F.right(F.concat(state["before"], F.right(piece["gap"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
-        context = F.lower(F.regexp_extract(before, rf"(?<!\S)((?:\S++\s++){{0,{CONTEXT_WORDS - 1}}}\S++)\s*+$", 1))
+        before = F.concat(state["before"], piece["gap"])
+        context = F.lower(F.regexp_extract(_last_words(before), rf"(?<!\S)((?:\S++\s++){{0,{CONTEXT_WORDS - 1}}}\S++)\s*+$", 1))
         slot = F.struct(context.alias("context"), piece["hit"].alias("text"), start.alias("start"), end.alias("end"))
         use = piece["hit"].isNotNull() & (F.length(_digits(piece["hit"])) >= MIN_DIGITS) | F.contains(piece["hit"], F.lit("@"))
-        return F.struct(end.alias("at"), F.concat(before, F.coalesce(piece["hit"], F.lit(""))).alias("before"),
-                        F.when(use, F.concat(state["found"], F.array(slot))).otherwise(state["found"]).alias("found"))
+        after = _last_words(F.concat(before, F.coalesce(piece["hit"], F.lit(""))))
+        return F.struct(end.alias("at"), after.alias("before")), slot, F.coalesce(use, F.lit(False))
 
-    none = F.array().cast("array<struct<context:string,text:string,start:int,end:int>>")
-    return F.aggregate(pieces(text, SLOT), F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("found")),
-                       step, lambda state: state["found"])
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"))
+    return scan(pieces(text, SLOT), begin, "struct<context:string,text:string,start:int,end:int>", step)
 
 
 def _patterns(context: Column) -> Column:

@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+SPANS = f"array<{SPAN}>"
+#: Pieces of a text whose finds are gathered together.
+BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -30,22 +33,47 @@ def pieces(text: Column, pattern: str) -> Column:
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def scan(pieces: Column, carried: Column, found_type: str,
+         step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """What ``step`` finds as it goes over the pieces in order.
+
+    ``step(carried, piece)`` returns what to carry on, a find, and whether it counts. Adding to an array copies it, so finds
+    are gathered by blocks: a text with very many of them takes little more time for each.
+    """
+    def add(state: Column, piece: Column) -> Column:
+        after, found, counts = step(state["carried"], piece)
+        return F.struct(after.alias("carried"), F.when(counts, F.concat(state["found"], F.array(found)))
+                        .otherwise(state["found"]).alias("found"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        begin = F.struct(state["carried"].alias("carried"), F.array().cast(f"array<{found_type}>").alias("found"))
+        return once(F.aggregate(block, begin, add), lambda own: F.struct(
+            own["carried"].alias("carried"), F.concat(state["found"], F.array(own["found"])).alias("found")))
+
+    blocks = once(pieces, lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / BLOCK).cast("int")), lambda i: F.slice(p, i * BLOCK + 1, F.lit(BLOCK))))
+    begin = F.struct(carried.alias("carried"), F.array().cast(f"array<array<{found_type}>>").alias("found"))
+    return F.flatten(F.aggregate(blocks, begin, add_block, lambda state: state["found"]))
+
+
 def find_spans(text: Column, rule: SpanRule, rank: int) -> Column:
     """Places of the leftmost non-overlapping matches that pass the rule's test, in code points, end exclusive.
 
     Places add up from the lengths of gaps and matches, so the text is only split once.
     """
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column, Column]:
+        start = at + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(rule.matches(piece["hit"]), F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
+        return end, span, rule.matches(piece["hit"])
 
-    none = F.array().cast(SPANS)
-    zero = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    found = F.aggregate(pieces(text, rule.pattern), zero, step, lambda state: state["found"])
-    return F.when(F.contains(text, F.lit(rule.needs)), found).otherwise(none) if rule.needs else found
+    found = scan(pieces(text, rule.pattern), F.lit(0), SPAN, step)
+    return F.when(F.contains(text, F.lit(rule.needs)), found).otherwise(F.array().cast(SPANS)) if rule.needs else found
 
 
 def mask_spans(text: Column, rule: SpanRule) -> Column:
