@@ -10,6 +10,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,12 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 4096
 END_OF_DOCUMENT = 0
 #: Bits of a sequence's number below a saved row's place in its file, and below the file's place among all. No text
-#: has more than 2**31 tokens, so a row opens fewer than 2**20 sequences of the usual length.
-ROW_BITS, FILE_BITS = 20, 46
+#: has more than 2**31 tokens, so a row opens fewer than 2**20 sequences of the usual length. That leaves room for
+#: 2**20 files of 2**23 rows; more are an error.
+ROW_BITS, FILE_BITS = 20, 43
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's rank file, and the file of the tokenizer that encodes what the fast one refuses.
+VOCABULARY, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: How the vocabulary's tokenizer splits text before merging, and its one special token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
@@ -85,6 +88,24 @@ def load_encoding(path: str):
                              special_tokens=SPECIAL_TOKENS)
 
 
+class TextEncoder:
+    """Token ids of texts. The fast encoder gives up on very long runs of white space; these go to a slower one."""
+
+    def __init__(self, vocabulary: str, tokenizer: str) -> None:
+        self.fast, self.tokenizer = load_encoding(vocabulary), tokenizer
+
+    @cached_property
+    def slow(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self.tokenizer)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def _plain_path(path: str) -> str:
     """Spark writes the same local path with one slash or with three."""
     return path.replace(":///", ":/", 1)
@@ -105,7 +126,10 @@ def consecutive(batches: Iterator[pa.RecordBatch], order: dict[str, int]) -> Ite
     after = None
     for batch in batches:
         files = np.array([order[_plain_path(name)] for name in batch.column(2).to_pylist()], np.int64)
-        places = (files << FILE_BITS) + (batch.column(3).to_numpy() << ROW_BITS)
+        rows = batch.column(3).to_numpy()
+        if len(rows) and (int(files.max()) >> 63 - FILE_BITS or int(rows.max()) >> FILE_BITS - ROW_BITS):
+            raise ValueError("too many files, or rows in a file, to number their sequences in order")
+        places = (files << FILE_BITS) + (rows << ROW_BITS)
         cuts = [0, *(np.flatnonzero(np.diff(places) != 1 << ROW_BITS) + 1).tolist(), len(places)]
         for start, end in zip(cuts, cuts[1:]):
             if start < end:
@@ -115,7 +139,7 @@ def consecutive(batches: Iterator[pa.RecordBatch], order: dict[str, int]) -> Ite
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
-                   saved_order: bool = False) -> DataFrame:
+                   saved_order: bool = False, tokenizer: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``tokens``, ``sequence_id``, ``offset``.
 
     ``tokens`` holds the piece's ids as little-endian unsigned 32-bit numbers; id 0 ends every document.
@@ -123,8 +147,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     short ones fill the gaps. Needs ``doc_id`` and ``text``; other columns are ignored. A null or empty
     text is the end mark alone; repeated rows are packed each; an empty table gives no rows.
 
-    ``vocabulary`` is a rank file, by default that of the folder TOKENIZER_DIR; Spark sends it to the
-    executors. Numbers of sequences hold the partition in their upper bits.
+    ``vocabulary`` is a rank file and ``tokenizer`` the same vocabulary's tokenizer file, by default those of the folder
+    TOKENIZER_DIR; Spark sends them to the executors. Numbers of sequences hold the partition in their upper bits.
 
     With ``saved_order``, for documents just read from Parquet files, sequences are numbered in the order in which the
     documents were saved: Spark reads large files first, so its partitions do not tell that order. The upper bits
@@ -133,9 +157,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     spark = docs.sparkSession
     ship_package(spark)
     small_batches(docs)
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    spark.sparkContext.addFile(path)
-    name = os.path.basename(path)
+    paths = [vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY),
+             tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)]
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    names = [os.path.basename(path) for path in paths]
     schema = StructType([
         docs.schema["doc_id"], StructField("piece", IntegerType()), StructField("start", LongType()),
         StructField("length", LongType()), StructField("tokens", BinaryType()),
@@ -144,7 +170,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     order = file_order(docs.inputFiles()) if saved_order else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(SparkFiles.get(name))
+        encoder = TextEncoder(*map(SparkFiles.get, names))
         open_sequences = OpenSequences(capacity, OPEN_SEQUENCES)
         first_number = TaskContext.get().partitionId() << 40
         for first, batch in consecutive(batches, order) if saved_order else ((None, batch) for batch in batches):
@@ -153,7 +179,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
             rows, tokens, pieces = [], [], []
             for i, value in enumerate(batch.column(1)):
                 text = (value.as_py() or b"").decode("utf-8", "replace")
-                ids = np.array([*encoding.encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoder.encode(text), END_OF_DOCUMENT], "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     pieces.append((-length, len(rows)))
                     rows.append((i, piece, start, length))
