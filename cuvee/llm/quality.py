@@ -59,9 +59,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, prior: float,
+def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None,
                             steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk with logistic loss by full-batch Adam; the result is repeatable."""
+    """Minimise the non-negative risk with logistic loss by full-batch Adam; the result is repeatable.
+
+    Without a ``prior`` the model only tells the positives from the unlabelled texts, as if these were all negative.
+    """
+    weight, prior = (1.0, 0.0) if prior is None else (prior, prior)
     both = np.concatenate([positives, unlabelled])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
     p, u = ((np.c_[(x - mean) / scale, np.ones(len(x))]) for x in (positives, unlabelled))
@@ -71,13 +75,29 @@ def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, prior
         as_positive = -p.T @ (1 - good_p) / len(p)
         as_negative = u.T @ good_u / len(u) - prior * p.T @ good_p / len(p)
         risk = np.mean(np.logaddexp(0, u @ w)) - prior * np.mean(np.logaddexp(0, p @ w))
-        gradient = prior * as_positive + as_negative if risk >= 0 else -as_negative
+        gradient = weight * as_positive + as_negative if risk >= 0 else -as_negative
         gradient = gradient + decay * w
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient ** 2
         w = w - rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among the unlabelled texts.
+
+    Half of the texts fit a model that tells the two sets apart; the others are scored by it. Above any score there are at
+    least as many unlabelled texts as the positives among them, so the least ratio of the two sets' shares bounds the prior
+    (Garg et al., 2021). Each share's random error is added, so that a few texts at the very top do not decide.
+    """
+    model = fit_positive_unlabelled(positives[::2], unlabelled[::2], None)
+    known, others = (np.sort(model.score(x[1::2] if len(x) > 1 else x)) for x in (positives, unlabelled))
+    above = known[np.unique(np.linspace(0, len(known) - 1, 200).astype(int))]
+    of_known, of_others = (1 - np.searchsorted(x, above) / len(x) for x in (known, others))
+    error = np.sqrt(1 / len(known)) + np.sqrt(1 / len(others))
+    best = np.argmin((of_others + error) / of_known)
+    return float(np.clip(of_others[best] / of_known[best], 0.01, 0.99))
+
+
 def fold(doc_id: Column) -> Column:
     """One of five parts by id; null ids are in the held-out part."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS, F.lit(HELD_OUT_FOLD))
@@ -86,17 +106,16 @@ def fold(doc_id: Column) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel | None:
     """Fit on the training parts: texts labelled good are trusted, all texts stand for unlabelled ones.
 
-    The class prior is the share of good labels there. Both sets are hash samples of about ``fit_rows``
-    texts at most; the model is the only thing learned from a sample. Without good labels there is none.
+    No other labels are used; the class prior is estimated. Both sets are hash samples of about ``fit_rows``
+    texts at most; the model is the only thing learned from a sample. Without documents or good labels there is none.
     """
     training = fold(F.col("doc_id")) != HELD_OUT_FOLD
     known = labels.where(training).groupBy("doc_id").agg(F.max("quality").alias("good"))
-    counts = known.agg(F.sum((F.col("good") == 1).cast("long")), F.count("good")).first()
-    if not counts[0]:
+    n_good, n_docs = known.where("good = 1").count(), docs.count()
+    if not n_good or not n_docs:
         return None
-    n_docs = docs.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    trusted = known.where((F.col("good") == 1) & (draw < fit_rows / counts[0])).select("doc_id")
+    trusted = known.where((F.col("good") == 1) & (draw < fit_rows / n_good)).select("doc_id")
     others = training & (draw >= 1 - fit_rows / n_docs)
     texts = docs.select("doc_id", "text")
     chosen = (texts.join(trusted, "doc_id", "left_semi").withColumn("trusted", F.lit(True))
@@ -106,7 +125,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_
     inputs = {kind: np.array([r["features"] for r in rows if r["trusted"] is kind], float) for kind in (True, False)}
     if not all(map(len, inputs.values())):
         return None
-    return fit_positive_unlabelled(inputs[True], inputs[False], counts[0] / counts[1])
+    return fit_positive_unlabelled(inputs[True], inputs[False], estimate_prior(inputs[True], inputs[False]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
