@@ -95,6 +95,20 @@ class ModelRegistry:
             .write.mode("errorifexists").parquet(reg.aliases_path)
         return reg
 
+    @classmethod
+    def opened(cls, spark: SparkSession, root: str, versions: DataFrame, aliases: DataFrame | None = None) -> "ModelRegistry":
+        """The registry at ``root``; where there is none yet, a new one that starts from existing tables.
+
+        A new one is there whole or not at all.
+        """
+        files, root = Files(spark), root.rstrip("/")
+        if not files.exists(root):
+            draft = f"{root}-{uuid.uuid4().hex}"
+            cls.seeded(spark, draft, versions, aliases)
+            if not files.rename(draft, root):
+                raise RuntimeError(f"could not create a registry at {root}")
+        return cls(spark, root)
+
     def versions(self) -> DataFrame:
         return self._read(self.versions_path, MODEL_VERSIONS_SCHEMA)
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cuvee.functions.keys import sample_holdout
 from cuvee.models import training as tr
 from cuvee.models.training import TreeSettings
 from cuvee.operators.metrics import exact_auc
-from cuvee.plans.training import BASELINES, sample_split
+from cuvee.plans.training import BASELINES, holdout_auc, sample_split
 from cuvee.schema import FEATURES
 from cuvee.session import checkpoint_root
 
@@ -88,3 +90,38 @@ def auc_by_tree_count(spark: SparkSession, tables_dir: str, settings: TreeSettin
     result = every.join(found, "n_estimators", "left").checkpoint()
     split.release()
     return result
+
+
+def with_split_by_content(rows: DataFrame) -> DataFrame:
+    """Adds ``content_holdout``, the split part of the smallest ``sample_id`` with the same features, and ``leaked``.
+
+    Samples with equal features are all on one side of it. A row is ``leaked`` if it is a hold-out row by its own id and
+    a training row has the same features.
+    """
+    groups = rows.groupBy(*FEATURES).agg(F.min("sample_id").alias("_first"), F.max(~F.col("holdout")).alias("_trained"))
+    marked = groups.select(*FEATURES, sample_holdout("_first").alias("content_holdout"), "_trained")
+    return (rows.join(marked, FEATURES).withColumn("leaked", F.col("holdout") & F.col("_trained")).drop("_trained"))
+
+
+def train_without_leaks(spark: SparkSession, tables_dir: str, settings: TreeSettings = BASELINES[0]) -> DataFrame:
+    """Hold-out AUC of the usual split by sample, and of one that keeps identical samples together.
+
+    The difference is what the usual split's figure owes to samples that lie in both of its parts.
+    """
+    split = sample_split(spark, tables_dir)
+    rows = with_split_by_content(split.cached).persist()
+    counts = rows.agg(*(F.count_if(c).alias(n) for n, c in {
+        "by_sample": F.col("holdout"), "by_content": F.col("content_holdout"), "leaked": F.col("leaked"),
+        "rows": F.lit(True)}.items())).first()
+
+    def measure(name: str, holdout: str) -> tuple:
+        model = tr.fit(rows.where(~F.col(holdout)), settings)
+        auc = holdout_auc(model, rows.where(F.col(holdout)))
+        leaked = counts["leaked"] if name == "by_sample" else 0
+        return name, counts["rows"] - counts[name], counts[name], leaked, auc
+
+    with ThreadPoolExecutor(2) as pool:
+        measured = list(pool.map(measure, ("by_sample", "by_content"), ("holdout", "content_holdout")))
+    rows.unpersist()
+    split.release()
+    return spark.createDataFrame(measured, "split string, train_rows long, test_rows long, leaked_rows long, test_auc double")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.functions.messages import decode_readings
-from cuvee.models.frozen import FROZEN_WINE_MODEL
+from cuvee.models.frozen import FROZEN_WINE_MODEL, TreeEnsemble
 from cuvee.models.signature import enforce_signature
 from cuvee.operators.columns import stored_prediction
 from cuvee.operators.samples import with_numbers
@@ -16,7 +16,7 @@ from cuvee.plans.messages import DECODED_CTE
 from cuvee.plans.sample_sql import margin_sql, number_sql
 from cuvee.schema import MEASUREMENTS
 from cuvee.session import new_workspace, use_utc
-from cuvee.sources.tables import ensure_namespace, read_table
+from cuvee.sources.tables import ensure_namespace, read_table, table_replace
 
 SCORED_TABLE = "scored_readings"
 
@@ -73,19 +73,24 @@ def enforce_scoring_signature(spark: SparkSession, tables_dir: str) -> DataFrame
     return enforce_signature(_scored(spark, tables_dir))
 
 
-def dedupe_table(spark: SparkSession, table: str, location_root: str) -> DataFrame:
-    """Replace a table's contents by its distinct rows in one catalog step.
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame, location_root: str) -> DataFrame:
+    """Replace a table's contents by ``rows`` in one catalog step.
 
-    The distinct rows are written to a fresh folder first; the table is then pointed at that folder,
+    The rows are written to a fresh folder first; the table is then pointed at that folder,
     so a reader sees either the old rows or the new ones, never a half-written table.
     """
     target = f"{location_root.rstrip('/')}/{table.replace('.', '_')}_{uuid.uuid4().hex[:12]}"
-    spark.read.table(table).distinct().write.parquet(target)
+    rows.write.parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
 
+def dedupe_table(spark: SparkSession, table: str, location_root: str) -> DataFrame:
+    """Replace a table's contents by its distinct rows in one catalog step."""
+    return replace_rows(spark, table, spark.read.table(table).distinct(), location_root)
+
+
 def dedupe_scored_table(spark: SparkSession, tables_dir: str, namespace: str = "wine_lab",
                         location: str | None = None) -> DataFrame:
     """Remove rows that a failed commit wrote twice from (a catalog copy of) the scored table."""
@@ -130,6 +135,50 @@ def audit_scored_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.withColumn("problem", problem).where("problem is not null").drop("accepted")
 
 
+def repaired_rows(messages: DataFrame, stored: DataFrame, model: TreeEnsemble = FROZEN_WINE_MODEL) -> DataFrame:
+    """One row per accepted message's position: the earliest row stored for it, or the message scored now.
+
+    ``stored`` has the columns of the result. Stored rows and messages meet in one aggregation by position, which reduces
+    repeats before they are shuffled. Messages scored now form the batch after the last.
+    """
+    position = [F.col("topic"), F.col("partition").cast("bigint").alias("partition"), "offset"]
+    answer = F.when(F.coalesce("prediction", F.lit(False)), "yes").otherwise("no")
+    read = model.transform(decode_readings(messages)).where("accepted").select(
+        *position, F.struct(F.col("processingTime").alias("measured_at"), answer.alias("answer")).alias("message"))
+    held = stored.select(*position, F.struct(
+        "batch_id", F.col("measured_at").isNull().alias("untimed"), "measured_at",
+        F.col("good_quality_prediction").alias("answer")).alias("held"))
+    both = (read.unionByName(held, allowMissingColumns=True).groupBy("topic", "partition", "offset")
+            .agg(F.min("held").alias("held"), F.min("message").alias("message")).where("message is not null"))
+    following = stored.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    lost = F.col("held").isNull()
+
+    def kept_or_new(name: str) -> Column:
+        return F.when(lost, F.col(f"message.{name}")).otherwise(F.col(f"held.{name}"))
+
+    return both.select("topic", "partition", "offset", F.coalesce("held.batch_id", F.lit(following).cast("bigint")).alias("batch_id"),
+                       kept_or_new("measured_at").alias("measured_at"), lost.alias("added"),
+                       kept_or_new("answer").alias("good_quality_prediction"))
+
+
+def repair_scored_offsets(spark: SparkSession, tables_dir: str, namespace: str = "wine_lab",
+                          location: str | None = None) -> DataFrame:
+    """Repair (a catalog copy of) the scoring stream's table after failed commits.
+
+    Lost messages are scored; repeated rows, and rows of messages that should have been rejected, are dropped.
+    """
+    use_utc(spark)
+    location = location or new_workspace(spark, "tables")
+    ensure_namespace(spark, namespace, location)
+    table = f"{namespace}.scored_offsets"
+    stored = read_table(spark, tables_dir, "scored_offsets").select(
+        "topic", "partition", "offset", "batch_id", "measured_at", F.lit(False).alias("added"),
+        F.lit(None).cast("string").alias("good_quality_prediction"))
+    table_replace(stored, table, f"{location.rstrip('/')}/scored_offsets_{uuid.uuid4().hex[:12]}")
+    messages = read_table(spark, tables_dir, "source_messages")
+    return replace_rows(spark, table, repaired_rows(messages, spark.read.table(table)), location)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 SCORED_YES_RATE_BY_COLOUR_SQL = """
@@ -183,3 +232,16 @@ SELECT topic, CAST(partition AS BIGINT) AS partition, "offset", scored_rows,
        CASE WHEN NOT accepted THEN 'unexpected' WHEN scored_rows = 0 THEN 'lost' ELSE 'repeated' END AS problem
 FROM b WHERE scored_rows <> CAST(accepted AS INTEGER)
 """
+
+REPAIR_SCORED_OFFSETS_SQL = f"""
+WITH {DECODED_CTE.strip()},
+m AS (SELECT s.topic, CAST(partition AS BIGINT) AS partition, "offset", d.processingTime, coalesce(({margin_sql()}) > 0, false) AS good
+      FROM source_messages s JOIN d USING (partition, "offset") WHERE d.accepted),
+h AS (SELECT * FROM scored_offsets QUALIFY row_number() OVER (
+      PARTITION BY topic, partition, "offset" ORDER BY batch_id, measured_at NULLS LAST) = 1)
+SELECT m.topic, m.partition, m."offset",
+       coalesce(batch_id, (SELECT coalesce(max(batch_id) + 1, 0) FROM scored_offsets)) AS batch_id,
+       CASE WHEN batch_id IS NULL THEN timezone('UTC', processingTime) ELSE measured_at END AS measured_at,
+       batch_id IS NULL AS added, CASE WHEN batch_id IS NULL THEN CASE WHEN good THEN 'yes' ELSE 'no' END END AS good_quality_prediction
+FROM m LEFT JOIN h USING (topic, partition, "offset")
+"""

@@ -33,6 +33,10 @@ class Files:
         """What a folder holds; nothing if there is none."""
         return [x.getPath().getName() for x in self.fs(p).listStatus(self._path(p))] if self.exists(p) else []
 
+    def size(self, p: str) -> int:
+        """Bytes of a file, or of all files below a folder."""
+        return self.fs(p).getContentSummary(self._path(p)).getLength()
+
     def mkdirs(self, p: str) -> None:
         self.fs(p).mkdirs(self._path(p))
 
