@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from math import prod
 
 from pyspark.sql import functions as F
 
@@ -105,7 +106,7 @@ def test_mixing_keeps_every_source_within_a_block(spark):
     mixed = mixing.mix_sources(docs, weights, block_docs=1, period=100).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(4000))
     assert [r.mix_position for r in mixed] == sorted({r.mix_position for r in mixed})
-    shares = {r.source: r.share / 100 for r in mixing.period_schedule(weights.na.fill(""), 100).collect()}
+    shares = {r.source: r.levels[0].share / 100 for r in mixing.source_schedule(weights.na.fill(""), 100).collect()}
     taken = dict.fromkeys(shares, 0)
     for n, r in enumerate(mixed[:1500], 1):  # all sources last that long
         taken[r.source or ""] += 1
@@ -113,6 +114,30 @@ def test_mixing_keeps_every_source_within_a_block(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_many_sources_are_scheduled_in_groups(spark):
+    # 300 sources of 3 documents and 20 of 60, of which at most 20 are scheduled together
+    rows = [(s * 100 + i, "t", f"s{s}") for s in range(320) for i in range(3 if s < 300 else 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = docs.groupBy("source").agg(F.count("*").cast("double").alias("weight"))
+    levels = {r.source: r.levels for r in mixing.source_schedule(weights, 40).collect()}
+    assert len(levels) == 320 and max(map(len, levels.values())) >= 2
+    for path in levels.values():
+        assert all(len(set(level.slots)) == level.share and level.slots[-1] < level.period for level in path)
+    mixed = mixing.mix_sources(docs, weights, block_docs=1, period=40).collect()
+    assert sorted(r.doc_id for r in mixed) == sorted(r[0] for r in rows)
+    assert len({r.mix_position for r in mixed}) == len(rows)
+
+    # by the shares that were rounded to whole parts of the period, each source is within a block per level
+    share = {s: prod(level.share / level.period for level in path) for s, path in levels.items()}
+    assert abs(sum(share.values()) - 1) < 1e-9
+    first_end = min(max(r.mix_position for r in mixed if r.source == s) for s in levels)
+    taken = dict.fromkeys(levels, 0)
+    for n, r in enumerate((r for r in mixed if r.mix_position <= first_end), 1):
+        taken[r.source] += 1
+        assert r.mix_position == n - 1
+        assert all(abs(taken[s] - share[s] * n) < len(path) for s, path in levels.items())
+
+
 def test_replies_lose_their_quotes_and_find_what_they_answer(spark):
     # made-up mail thread
     messages = spark.createDataFrame([
