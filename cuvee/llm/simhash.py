@@ -24,6 +24,8 @@ from cuvee.session import checkpoint_root, ship_package
 from cuvee.sources.tables import read_table
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 3, 42
+#: A fingerprint is frequent if more than one document in so many has it.
+FREQUENT = 1000
 
 #: Row b holds the eight bits of the byte value b, lowest first.
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -187,19 +189,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     Needs ``doc_id`` and ``text``; other columns are ignored, but those named in ``also`` are returned
     too. Documents without words share fingerprint 0 and are linked like any others. Repeated ids stay
     separate rows of one component; a component in which every id is null has a null ``component_id``.
-    Equal fingerprints are reduced to one before anything is compared, so exact copies cost nothing here.
+    Equal fingerprints are reduced to one before anything is compared, so exact copies cost nothing here. Documents with a
+    frequent fingerprint get their component where they are, so that they don't meet in one task.
     """
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, shingle_words, ["doc_id", *also]).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     parts = connected_components(fingerprint_links(distinct.select("fingerprint"), radius)).checkpoint()
     linked = parts.unionByName(parts.select(F.col("root").alias("node"), "root").distinct())
     members = distinct.join(linked, F.col("fingerprint") == F.col("node")).select("fingerprint", "root", "first_id")
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     merged = members.join(smallest, "root").select("fingerprint", "component_id")
     of_print = (distinct.join(merged, "fingerprint", "left")
-                .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id", *also)
+                .select("fingerprint", "n", F.coalesce("component_id", "first_id").alias("component_id")).checkpoint())
+    often = F.col("n") > prints.count() / FREQUENT
+    # fewer than FREQUENT rows, as each stands for more than that share of all documents
+    frequent = F.broadcast(of_print.where(often).select("fingerprint", F.struct("component_id").alias("known")))
+    marked = prints.join(frequent, "fingerprint", "left")
+    rest = marked.where("known is null").drop("known").join(of_print.where(~often), "fingerprint")
+    columns = ["doc_id", "fingerprint", "component_id", *also]
+    return marked.where("known is not null").withColumn("component_id", F.col("known.component_id")).select(columns).unionByName(
+        rest.select(columns))
 
 
 def hex_digits(value: Column) -> Column:

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.texts import ascii_lower
+from cuvee.session import checkpoint_root
 
 #: (verdict, host, start of the path); the longest fitting rule decides.
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
-#: Blocks of the Bloom filter: at most so many rows, of 12 bytes each, are sent to every executor.
-FILTER_BLOCKS = 1 << 18
+#: Most blocks of the Bloom filter: at most so many rows, of 12 bytes each, are sent to every executor.
+MOST_BLOCKS = 1 << 22
+#: Addresses per block, of 64 bits. With more than MOST_BLOCKS times as many, more pages go on to the exact join.
+BLOCK_ADDRESSES = 4
 #: Bits an address sets in its block.
 FILTER_BITS = 4
 
@@ -37,8 +40,13 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.regexp_replace(url_host(url), r"^www\.", ""), F.regexp_replace(url_path(url), r"(\.html?|/+)$", ""))
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS)).cast("int")
+def filter_blocks(addresses: int) -> int:
+    """Blocks of the filter for a list of so many addresses."""
+    return min(MOST_BLOCKS, addresses // BLOCK_ADDRESSES + 1)
+
+
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def _bits(key: Column) -> Column:
@@ -66,13 +74,15 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     ignored. An address is unwanted if its canonical form is listed. Null addresses, and those without
     ``://``, have an empty host and path and are allowed. Repeated rows are judged each.
     """
-    unwanted = listed.select(canonical_url(F.col("url")).alias("listed")).where("listed <> ''").distinct()
-    bloom = unwanted.groupBy(_block(F.col("listed")).alias("block")).agg(F.bit_or(_bits(F.col("listed"))).alias("word"))
+    checkpoint_root(pages.sparkSession)
+    unwanted = listed.select(canonical_url(F.col("url")).alias("listed")).where("listed <> ''").distinct().checkpoint()
+    blocks = filter_blocks(unwanted.count())
+    bloom = unwanted.groupBy(_block(F.col("listed"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("listed"))).alias("word"))
     judged = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("by_rule", rule_for(F.col("host"), F.col("path"), rules)).select(
         "page_id", "host", "path", "by_rule", canonical_url(F.col("url")).alias("canonical"))
-    # at most FILTER_BLOCKS rows, however long the list is
-    tested = judged.join(F.broadcast(bloom), _block(F.col("canonical")) == F.col("block"), "left").withColumn(
+    # at most MOST_BLOCKS rows, however long the list is
+    tested = judged.join(F.broadcast(bloom), _block(F.col("canonical"), blocks) == F.col("block"), "left").withColumn(
         "possible", F.col("by_rule").isNull() & (F.col("canonical") != "")
         & F.coalesce(F.col("word").bitwiseAND(_bits(F.col("canonical"))) == _bits(F.col("canonical")), F.lit(False)))
     hits = tested.where("possible").join(unwanted, F.col("canonical") == F.col("listed"), "left").select(

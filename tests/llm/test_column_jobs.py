@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from math import prod
 
@@ -99,6 +100,47 @@ def test_listed_urls_are_found_exactly(spark):
                    8: ("good.net", "/p", None, "allow")}
 
 
+def test_url_verdicts_match_a_plain_reading_of_rules_and_list(spark):
+    draw = random.Random(5)
+    hosts = ["a.net", "www.a.net", "Example.org", "x.example.org", "notexample.org", "b.com", "com", "sub.b.COM", "org", "forg"]
+    paths = ["", "/", "/es/", "/es/1.html", "/en/12", "/en/2", "/fr/x", "/de/x", "/de", "/p.htm", "/p/"]
+
+    def made_up_url() -> str:
+        return f"{draw.choice(['http', 'https'])}://{draw.choice(hosts)}{draw.choice(paths)}{draw.choice(['', '?q=/es/', '#/de/'])}"
+
+    def parts(url: str | None) -> tuple[str, str]:
+        if url is None or "://" not in url:
+            return "", ""
+        host, path = re.match(r"([^/?#]*)([^?#]*)", url.split("://", 1)[1]).groups()
+        return host.lower(), path
+
+    def canonical(url: str | None) -> str:
+        host, path = parts(url)
+        return host.removeprefix("www.") + re.sub(r"(\.html?|/+)$", "", path)
+
+    def judge(url: str | None, listed: set[str]) -> tuple:
+        host, path = parts(url)
+        fitting = [(len(h + p), h + p, verdict) for verdict, h, p in urls.RULES
+                   if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        if fitting:
+            return host, path, *max(fitting)[1:]
+        return host, path, None, "block" if canonical(url) and canonical(url) in listed else "allow"
+
+    rows = [(i % 900, made_up_url(), "x", 1) for i in range(1000)] + [(900, None, None, None), (901, "", "", 0)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, verdict string, word int")  # names that the filter uses too
+    for n in (0, 60):
+        addresses = [made_up_url() for _ in range(n)]
+        found = urls.judge_urls(pages, spark.createDataFrame([(a, 0) for a in addresses * 2], "url string, block int"))
+        want = [(i, *judge(url, {canonical(a) for a in addresses})) for i, url, *_ in rows]
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert urls.judge_urls(pages.limit(0), pages.select("url")).count() == 0
+
+
+def test_the_url_filter_grows_with_its_list_up_to_a_bound():
+    assert urls.filter_blocks(0) == 1 and urls.filter_blocks(4_000_000) == 1_000_001
+    assert urls.filter_blocks(10 ** 12) == urls.MOST_BLOCKS
+
+
 def test_mixing_keeps_every_source_within_a_block(spark):
     weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.5), (None, 0.5)], "source string, weight double")
     rows = [(i, "t", None if i % 4 == 3 else "abc"[i % 4], i) for i in range(4000)]

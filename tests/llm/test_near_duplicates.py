@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
+import xxhash
 
 from cuvee.llm import simhash
 from cuvee.llm.components import connected_components
@@ -61,3 +63,18 @@ def test_documents_without_words_or_ids(spark):
     assert [found[i].component_id for i in (5, 3, 4, 9, 8, None, 1)] == [3, 3, 3, 8, 8, 8, 1]
     assert found[3].fingerprint == 0
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_match_bits_counted_one_by_one(spark):
+    def plain(text: str | None) -> int:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    draw = random.Random(3)
+    texts = [None, "", " \n", "one", "One  TWO", "É é É é x", "a b c a b c a b c"]
+    texts += [" ".join(draw.choices(["Ab", "c", "dé", "　", "x\x0by", "1,"], k=draw.randrange(1, 400))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.fingerprint & (1 << 64) - 1 for r in simhash.near_duplicates(docs).collect()}
+    assert got == {i: plain(t) for i, t in enumerate(texts)}
