@@ -34,6 +34,21 @@ def test_parallel_writers_lose_and_repeat_no_version(spark, tables, tmp_path):
     assert {r.experiment_id: r.run_id for r in found} == best
 
 
+def test_a_single_version_is_registered_without_a_spark_job(spark, tmp_path):
+    given = [("m", "9", "r0", "s0", "READY", None), ("m", "10", "r0", "s0", "READY", None)]
+    registry = ModelRegistry.seeded(spark, str(tmp_path / "r"), spark.createDataFrame(
+        given, "name string, version string, run_id string, source string, status string, creation_time timestamp"))
+    assert registry.register_one("m", "r1", "s1") == 11
+    spark.sparkContext.setJobGroup("one version", "")
+    assert [registry.register_one("m", f"r{i}", f"s{i}") for i in range(2, 9)] == list(range(12, 19))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("one version")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    entry = spark.createDataFrame([("m", "r9", "s9"), ("n", "r9", "s9")], "name string, run_id string, source string")
+    assert {(r.name, r.version) for r in registry.register(entry).collect()} == {("m", "19"), ("n", "1")}
+    assert registry.register_one("m", "r10", "s10") == 20 and registry.register_one("n", "r10", "s10") == 2
+    assert registry.source_of("m", 14) == "s4" and registry.versions().where("creation_time is not null").count() == 12
+
+
 def test_better_challengers_become_champions(spark, tables, tmp_path):
     compared = tracking.promote_challenger(spark, tables, str(tmp_path / "r")).collect()
     registry = ModelRegistry(spark, str(tmp_path / "r"))
