@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from math import gcd
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from cuvee.models.training import TreeSettings
 from cuvee.operators.metrics import exact_auc
 from cuvee.plans.training import BASELINES, holdout_auc, sample_split
 from cuvee.schema import FEATURES
-from cuvee.session import checkpoint_root
+from cuvee.session import checkpoint_root, ship_package
 
 
 def numbered_at_random(rows: DataFrame, seed: int = 0) -> DataFrame:
@@ -74,6 +77,16 @@ def measurement_importance(spark: SparkSession, tables_dir: str, settings: TreeS
     return result
 
 
+def running_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labels as they are, and each row's numbers added up from the first to every one of them."""
+    for batch in batches:
+        label, trees = batch.columns
+        if len(label):
+            sums = trees.flatten().to_numpy().reshape(len(label), -1).cumsum(axis=1)
+            ends = np.arange(len(label) + 1, dtype=np.int32) * sums.shape[1]
+            yield pa.RecordBatch.from_arrays([label, pa.ListArray.from_arrays(ends, sums.reshape(-1))], ["label", "sums"])
+
+
 def auc_by_tree_count(spark: SparkSession, tables_dir: str, settings: TreeSettings = BASELINES[-1]) -> DataFrame:
     """Hold-out AUC of the model cut off after each of its trees, from a single fit.
 
@@ -81,10 +94,9 @@ def auc_by_tree_count(spark: SparkSession, tables_dir: str, settings: TreeSettin
     """
     split = sample_split(spark, tables_dir)
     trees = tr.as_expressions(tr.fit(split.train, settings)).tree_margins()
-    margins = split.test.select("label", F.array(*trees).alias("trees"))
-    sums = F.aggregate("trees", F.array().cast("array<double>"), lambda done, x: F.concat(
-        done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0.0)) + x)))
-    scored = margins.select("label", F.posexplode(sums).alias("place", "margin"))
+    ship_package(spark)
+    sums = split.test.select("label", F.array(*trees).alias("trees")).mapInArrow(running_sums, "label boolean, sums array<double>")
+    scored = sums.select("label", F.posexplode("sums").alias("place", "margin"))
     found = exact_auc(scored, "margin", "label", ["place"]).select((F.col("place") + 1).alias("n_estimators"), F.col("auc").alias("test_auc"))
     every = spark.range(1, settings.n_estimators + 1).select(F.col("id").cast("int").alias("n_estimators"))
     result = every.join(found, "n_estimators", "left").checkpoint()

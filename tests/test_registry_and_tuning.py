@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,12 @@ def test_shorter_models_are_cut_from_a_longer_fit(spark, tables):
     split.release()
 
 
+def test_each_row_has_its_trees_added_up_one_by_one():
+    batch = pa.RecordBatch.from_pydict({"label": [True, False, True], "trees": [[9.0, 9.0, 9.0], [0.5, -1.0, 2.0], [0.1, 0.2, 0.3]]})
+    found, = inspection.running_sums([batch.slice(1), batch.slice(0, 0)])
+    assert found.to_pylist() == [{"label": False, "sums": [0.5, -0.5, 1.5]}, {"label": True, "sums": [0.1, 0.1 + 0.2, 0.1 + 0.2 + 0.3]}]
+
+
 def test_alcohol_matters_most(spark, tables):
     found = inspection.measurement_importance(spark, tables, TreeSettings(n_estimators=10)).orderBy(F.desc("auc_drop")).collect()
     assert len(found) == 12 and found[0].feature == "alcohol" and len({r.test_auc for r in found}) == 1
